@@ -196,3 +196,209 @@ def bottle_size_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def signed_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.signed_revenue_by_month(typed_sales(spark, tables_dir))
+
+
+# ---- raw CSV deliveries --------------------------------------------------------------
+
+def _drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starmart.sources.csv_bodies import spread_files
+
+    return spread_files(read_table(spark, tables_dir, "sales_drop_files"))
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered CSV record typed by the fixed 24-field layout."""
+    from starmart.sources import csv_bodies
+
+    return csv_bodies.csv_scan(_drop_files(spark, tables_dir))
+
+
+def csv_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered records that are short, long or cut off inside a quoted field."""
+    from starmart.sources import csv_bodies
+
+    return csv_bodies.csv_record_quarantine(_drop_files(spark, tables_dir))
+
+
+def csv_header_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery's header names normalized and checked against the fixed layout."""
+    from starmart.sources import csv_bodies
+
+    return csv_bodies.csv_header_names(_drop_files(spark, tables_dir))
+
+
+def drop_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load manifest of the delivered files."""
+    from starmart.plans import deliveries
+
+    return deliveries.drop_file_inventory(_drop_files(spark, tables_dir))
+
+
+def restated_drop_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines each restatement removed or added compared with its first delivery."""
+    from starmart.plans import deliveries
+
+    return deliveries.restated_drop_changes(_drop_files(spark, tables_dir))
+
+
+def star_build_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star from the raw CSV deliveries (latest revision of each file)."""
+    from starmart.plans import deliveries
+
+    base = f"{warehouse_root(spark)}/{DATABASE}_from_csv"
+    return deliveries.build_star_from_csv(_drop_files(spark, tables_dir), base)
+
+
+# ---- data-quality reports ------------------------------------------------------------
+
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "liquor_sales")
+
+
+def bad_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw values of typed fields that cannot be read, with counts."""
+    from starmart.plans import quality
+
+    return quality.bad_value_report(_staged(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and distinct value counts for every staged column."""
+    from starmart.plans import quality
+
+    return quality.null_profile(_staged(spark, tables_dir))
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines delivered more than once."""
+    from starmart.plans import quality
+
+    return quality.duplicate_lines(_staged(spark, tables_dir))
+
+
+def invoice_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice numbers reused on lines with different content."""
+    from starmart.plans import quality
+
+    return quality.invoice_conflicts(_staged(spark, tables_dir))
+
+
+def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery lateness per staged source file."""
+    from starmart.plans import quality
+
+    return quality.late_lines(_staged(spark, tables_dir))
+
+
+def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension identifiers that are not unique because attributes drift."""
+    from starmart.plans import quality
+
+    return quality.dimension_key_conflicts(typed_sales(spark, tables_dir))
+
+
+def item_price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item-days with more than one cost and retail pair."""
+    from starmart.plans import quality
+
+    return quality.item_price_conflicts(typed_sales(spark, tables_dir))
+
+
+def item_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items sold under more than one category code."""
+    from starmart.plans import quality
+
+    return quality.item_category_conflicts(typed_sales(spark, tables_dir))
+
+
+def volume_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose litres or gallons disagree with bottles and bottle size."""
+    from starmart.plans import quality
+
+    return quality.volume_consistency(typed_sales(spark, tables_dir))
+
+
+def sale_amount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose sale differs from bottles times retail price."""
+    from starmart.plans import quality
+
+    return quality.sale_amount_check(typed_sales(spark, tables_dir))
+
+
+def county_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical county names with spelling variants."""
+    from starmart.plans import quality
+
+    return quality.county_reference(typed_sales(spark, tables_dir))
+
+
+def item_description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item descriptions differing only in case or white space."""
+    from starmart.plans import quality
+
+    return quality.item_description_variants(typed_sales(spark, tables_dir))
+
+
+# ---- histories and entity reports ----------------------------------------------------
+
+def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of each item's price pair."""
+    from starmart.plans import history
+
+    return history.item_price_history(typed_sales(spark, tables_dir))
+
+
+def store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slowly changing store dimension with validity dates."""
+    from starmart.plans import history
+
+    return history.store_history(typed_sales(spark, tables_dir))
+
+
+def new_items_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items by month of first sale with the running total."""
+    from starmart.plans import history
+
+    return history.new_items_by_month(typed_sales(spark, tables_dir))
+
+
+def store_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of more than 30 days without purchases per store."""
+    from starmart.plans import history
+
+    return history.store_activity_gaps(typed_sales(spark, tables_dir))
+
+
+def vendor_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's names with first and last dates of use."""
+    from starmart.plans import history
+
+    return history.vendor_name_history(typed_sales(spark, tables_dir))
+
+
+def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines rolled up to orders."""
+    from starmart.plans import history
+
+    return history.order_totals(typed_sales(spark, tables_dir))
+
+
+def item_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item pairs bought together on at least five orders."""
+    from starmart.plans import history
+
+    return history.item_pair_affinity(typed_sales(spark, tables_dir))
+
+
+def store_location_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates read from each distinct store location text."""
+    from starmart.plans import history
+
+    return history.store_location_parse(_staged(spark, tables_dir))
+
+
+def store_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One map position per store."""
+    from starmart.plans import history
+
+    return history.store_coordinates(typed_sales(spark, tables_dir))
