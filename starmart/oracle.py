@@ -5,4 +5,33 @@ Each statement is defined beside the query it states; this module only gathers t
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from starmart.plans import analytics, star
+
+ORACLE_SQL: dict[str, str] = {
+    "sales_typed": star.SALES_TYPED_ORACLE_SQL,
+    "dim_store": star.DIM_STORE_SQL,
+    "dim_item": star.DIM_ITEM_SQL,
+    "dim_vendor": star.DIM_VENDOR_SQL,
+    "dim_city": star.DIM_CITY_SQL,
+    "dim_category": star.DIM_CATEGORY_SQL,
+    "dim_item_price": star.DIM_ITEM_PRICE_SQL,
+    "dim_time": star.DIM_TIME_SQL,
+    "fact_orders": star.FACT_ORDERS_SQL,
+    "star_join": star.STAR_JOIN_SQL,
+    "revenue_by_quarter_category": analytics.REVENUE_BY_QUARTER_CATEGORY_SQL,
+    "daily_store_sales": analytics.DAILY_STORE_SALES_SQL,
+    "monthly_county_sales": analytics.MONTHLY_COUNTY_SALES_SQL,
+    "weekly_sales_iso": analytics.WEEKLY_SALES_ISO_SQL,
+    "top_items_by_category_year": analytics.TOP_ITEMS_BY_CATEGORY_YEAR_SQL,
+    "vendor_share_by_year": analytics.VENDOR_SHARE_BY_YEAR_SQL,
+    "weekend_vs_weekday": analytics.WEEKEND_VS_WEEKDAY_SQL,
+    "store_rank_in_city": analytics.STORE_RANK_IN_CITY_SQL,
+    "store_running_revenue": analytics.STORE_RUNNING_REVENUE_SQL,
+    "statewide_moving_average": analytics.STATEWIDE_MOVING_AVERAGE_SQL,
+    "category_yoy_growth": analytics.CATEGORY_YOY_GROWTH_SQL,
+    "sales_rollup_calendar": analytics.SALES_ROLLUP_CALENDAR_SQL,
+    "category_month_pivot": analytics.CATEGORY_MONTH_PIVOT_SQL,
+    "markup_by_category": analytics.MARKUP_BY_CATEGORY_SQL,
+    "bottle_size_mix": analytics.BOTTLE_SIZE_MIX_SQL,
+    "signed_revenue_by_month": analytics.SIGNED_REVENUE_BY_MONTH_SQL,
+}

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import iso_week, iso_year, week_start
 from starmart.functions.parsing import parse_decimal
+from starmart.plans.star import FACT_CTE, STAR_CTE
+from starmart.sources.staged import SALES_TYPED_CTE
 
 
 def _sum_or_zero(c: str):
@@ -300,3 +302,146 @@ LEFT JOIN liquor_mart.time t ON o.date = t.date
 LEFT JOIN category_by_code c ON o.category_number = c.category
 GROUP BY t.year, t.quarter, c.category_name
 """
+
+
+# ---- DuckDB reference SQL over the staged extract ------------------------------------------
+
+_WITH_FACT = SALES_TYPED_CTE + FACT_CTE
+_WITH_STAR = SALES_TYPED_CTE + STAR_CTE
+
+REVENUE_BY_QUARTER_CATEGORY_SQL = _WITH_STAR + """
+SELECT year, quarter, category_name, count(*) AS lines, sum(bottles_sold)::BIGINT AS bottles,
+       sum(sale_dollar) AS revenue
+FROM star GROUP BY year, quarter, category_name
+"""
+
+DAILY_STORE_SALES_SQL = _WITH_FACT + """
+SELECT store_number, date, count(*) AS lines, sum(bottles_sold)::BIGINT AS bottles,
+       sum(volume_sold_liters::DOUBLE) AS liters, sum(sale_dollar) AS revenue
+FROM fact GROUP BY store_number, date
+"""
+
+MONTHLY_COUNTY_SALES_SQL = _WITH_FACT + """
+SELECT county_number, year(date)::INT AS year, month(date)::INT AS month, count(*) AS lines,
+       sum(sale_dollar) AS revenue, sum(volume_sold_liters::DOUBLE) AS liters,
+       count(DISTINCT store_number) AS stores
+FROM fact GROUP BY ALL
+"""
+
+WEEKLY_SALES_ISO_SQL = _WITH_FACT + """
+SELECT date_trunc('week', date)::DATE AS week_start, isoyear(date_trunc('week', date))::INT AS iso_year,
+       weekofyear(date_trunc('week', date))::INT AS iso_week, count(*) AS lines,
+       sum(sale_dollar) AS revenue, count(DISTINCT date) AS days
+FROM fact WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+TOP_ITEMS_BY_CATEGORY_YEAR_SQL = _WITH_STAR + """
+SELECT year, category_name, rank::INT AS rank, item_number, item_description, revenue FROM (
+  SELECT year, category_name, item_number, min(item_description) AS item_description,
+         coalesce(sum(sale_dollar), 0) AS revenue,
+         row_number() OVER (PARTITION BY year, category_name
+                            ORDER BY coalesce(sum(sale_dollar), 0) DESC, item_number) AS rank
+  FROM star WHERE year IS NOT NULL AND item_number IS NOT NULL
+  GROUP BY year, category_name, item_number
+) WHERE rank <= 5
+"""
+
+VENDOR_SHARE_BY_YEAR_SQL = _WITH_STAR + """
+SELECT year, vendor_number, vendor_name, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY year) <> 0
+            THEN revenue / sum(revenue) OVER (PARTITION BY year) END AS share
+FROM (
+  SELECT year, vendor_number, min(vendor_name) AS vendor_name, coalesce(sum(sale_dollar), 0) AS revenue
+  FROM star WHERE year IS NOT NULL GROUP BY year, vendor_number
+)
+"""
+
+WEEKEND_VS_WEEKDAY_SQL = _WITH_STAR + """
+SELECT year, weekend, count(*) AS lines, coalesce(sum(sale_dollar), 0) AS revenue,
+       count(DISTINCT date) AS days, coalesce(sum(sale_dollar), 0) / count(DISTINCT date) AS revenue_per_day
+FROM star WHERE date IS NOT NULL GROUP BY year, weekend
+"""
+
+STORE_RANK_IN_CITY_SQL = _WITH_STAR + """
+SELECT year, city, store_number, revenue,
+       dense_rank() OVER (PARTITION BY year, city ORDER BY revenue DESC)::INT AS rank
+FROM (
+  SELECT year, city, store_number, coalesce(sum(sale_dollar), 0) AS revenue
+  FROM star WHERE year IS NOT NULL AND store_number IS NOT NULL AND city IS NOT NULL
+  GROUP BY year, city, store_number
+)
+"""
+
+STORE_RUNNING_REVENUE_SQL = _WITH_FACT + """
+SELECT store_number, date, day_revenue,
+       sum(day_revenue) OVER (PARTITION BY store_number ORDER BY date
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue
+FROM (
+  SELECT store_number, date, coalesce(sum(sale_dollar), 0) AS day_revenue
+  FROM fact WHERE store_number IS NOT NULL AND date IS NOT NULL GROUP BY store_number, date
+)
+"""
+
+STATEWIDE_MOVING_AVERAGE_SQL = _WITH_FACT + """
+SELECT date, revenue,
+       sum(revenue) OVER (ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM (SELECT date, coalesce(sum(sale_dollar), 0) AS revenue FROM fact WHERE date IS NOT NULL GROUP BY date)
+"""
+
+CATEGORY_YOY_GROWTH_SQL = _WITH_STAR + """
+, per_year AS (
+  SELECT category_name, year, coalesce(sum(sale_dollar), 0) AS revenue
+  FROM star WHERE year IS NOT NULL GROUP BY category_name, year
+)
+SELECT a.category_name, a.year, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue <> 0 THEN a.revenue / b.revenue - 1 END AS growth
+FROM per_year a LEFT JOIN per_year b
+  ON a.category_name IS NOT DISTINCT FROM b.category_name AND b.year = a.year - 1
+"""
+
+SALES_ROLLUP_CALENDAR_SQL = _WITH_STAR + """
+SELECT CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter'
+            WHEN 3 THEN 'year' ELSE 'total' END AS level,
+       year, quarter, month, count(*) AS lines, coalesce(sum(sale_dollar), 0) AS revenue
+FROM star GROUP BY ROLLUP (year, quarter, month)
+"""
+
+CATEGORY_MONTH_PIVOT_SQL = _WITH_STAR + "SELECT year, category_name, " + ", ".join(
+    f"sum(CASE WHEN month = {m} THEN sale_dollar END) AS m{m:02d}" for m in range(1, 13)
+) + """, sum(sale_dollar) AS total
+FROM star WHERE year IS NOT NULL GROUP BY year, category_name
+"""
+
+MARKUP_BY_CATEGORY_SQL = SALES_TYPED_CTE + """
+SELECT category, year(date)::INT AS year, count(*) AS lines,
+       avg(state_bottle_retail / state_bottle_cost - 1) AS avg_markup,
+       min(state_bottle_retail / state_bottle_cost - 1) AS min_markup,
+       max(state_bottle_retail / state_bottle_cost - 1) AS max_markup
+FROM sales_typed
+WHERE date IS NOT NULL AND state_bottle_retail IS NOT NULL AND state_bottle_cost > 0
+GROUP BY ALL
+"""
+
+BOTTLE_SIZE_MIX_SQL = SALES_TYPED_CTE + """
+SELECT year, bottle_ml, lines, bottles, liters, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY year) <> 0
+            THEN revenue / sum(revenue) OVER (PARTITION BY year) END AS revenue_share
+FROM (
+  SELECT year(date)::INT AS year,
+         CASE WHEN regexp_full_match(bottle_volume, '\\s*[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)\\s*')
+              THEN trim(bottle_volume)::DOUBLE END AS bottle_ml,
+         count(*) AS lines, coalesce(sum(bottles_sold), 0)::BIGINT AS bottles,
+         coalesce(sum(volume_sold_liters::DOUBLE), 0) AS liters, coalesce(sum(sale), 0) AS revenue
+  FROM sales_typed WHERE date IS NOT NULL GROUP BY ALL
+)
+"""
+
+SIGNED_REVENUE_BY_MONTH_SQL = SALES_TYPED_CTE + """
+SELECT year(date)::INT AS year, month(date)::INT AS month,
+       coalesce(sum(CASE WHEN NOT coalesce(bottles_sold < 0, false) THEN sale END), 0) AS gross,
+       coalesce(sum(CASE WHEN bottles_sold < 0 THEN sale END), 0) AS returns,
+       coalesce(sum(CASE WHEN NOT coalesce(bottles_sold < 0, false) THEN sale END), 0)
+         - coalesce(sum(CASE WHEN bottles_sold < 0 THEN sale END), 0) AS net,
+       count(*) AS lines
+FROM sales_typed GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_columns
 from starmart.operators.relational import distinct_rows, first_by_key, sized_broadcast
 from starmart.schema import STAR_COLUMNS
+from starmart.sources.staged import SALES_TYPED_CTE
 
 # Largest dimension (in rows) that a star join broadcasts; larger ones are shuffle-joined.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -160,3 +161,75 @@ def star_view(sales: DataFrame, attach: list[str] | None = None) -> DataFrame:
     """``star_join`` of the fact and dimensions of one typed sales frame."""
     attach = list(JOIN_EDGES) if attach is None else attach
     return star_join(fact_orders(sales), star_dimensions(sales, attach), attach)
+
+
+# ---- DuckDB reference SQL over the staged extract ------------------------------------------
+
+# The orders fact as a common table expression following the typed view.
+FACT_CTE = """, fact AS (
+  SELECT invoice_number, date, store_number, zip_code, county_number, vendor_number, item_number,
+         category AS category_number, bottles_sold, sale AS sale_dollar, volume_sold_liters
+  FROM sales_typed
+)
+"""
+
+# Each joinable dimension reduced to one row per key (smallest remaining columns, NULLs last),
+# then the fact with their attributes and the calendar attributes of its date.
+STAR_CTE = FACT_CTE + """, store_u AS (
+  SELECT store_number, first(struct_pack(store_name := store_name, address := address, store_location := store_location)
+         ORDER BY store_name NULLS LAST, address NULLS LAST, store_location NULLS LAST) AS s
+  FROM (SELECT DISTINCT store_number, store_name, address, store_location FROM sales_typed)
+  WHERE store_number IS NOT NULL GROUP BY store_number
+), item_u AS (
+  SELECT item_number, min(item_description) AS item_description
+  FROM sales_typed WHERE item_number IS NOT NULL GROUP BY item_number
+), vendor_u AS (
+  SELECT vendor_number, min(vendor_name) AS vendor_name
+  FROM sales_typed WHERE vendor_number IS NOT NULL GROUP BY vendor_number
+), city_u AS (
+  SELECT zip_code, min(city) AS city FROM sales_typed WHERE zip_code IS NOT NULL GROUP BY zip_code
+), category_u AS (
+  SELECT category, min(category_name) AS category_name
+  FROM sales_typed WHERE category IS NOT NULL GROUP BY category
+), star AS (
+  SELECT f.*, s.s.store_name AS store_name, s.s.address AS address, s.s.store_location AS store_location,
+         i.item_description, v.vendor_name, c.city, g.category_name,
+         CASE WHEN f.date IS NULL THEN NULL WHEN dayofweek(f.date) IN (0, 6) THEN 1 ELSE 0 END AS weekend,
+         year(f.date)::INT AS year, month(f.date)::INT AS month, quarter(f.date)::INT AS quarter
+  FROM fact f
+  LEFT JOIN store_u s ON f.store_number = s.store_number
+  LEFT JOIN item_u i ON f.item_number = i.item_number
+  LEFT JOIN vendor_u v ON f.vendor_number = v.vendor_number
+  LEFT JOIN city_u c ON f.zip_code = c.zip_code
+  LEFT JOIN category_u g ON f.category_number = g.category
+)
+"""
+
+SALES_TYPED_ORACLE_SQL = SALES_TYPED_CTE + "SELECT * FROM sales_typed"
+DIM_STORE_SQL = SALES_TYPED_CTE + "SELECT DISTINCT store_number, store_name, address, store_location FROM sales_typed"
+DIM_ITEM_SQL = SALES_TYPED_CTE + "SELECT DISTINCT item_number, item_description FROM sales_typed"
+DIM_VENDOR_SQL = SALES_TYPED_CTE + "SELECT DISTINCT vendor_number, vendor_name FROM sales_typed"
+DIM_CITY_SQL = SALES_TYPED_CTE + "SELECT DISTINCT zip_code, city FROM sales_typed"
+DIM_CATEGORY_SQL = SALES_TYPED_CTE + "SELECT DISTINCT category, category_name FROM sales_typed"
+DIM_ITEM_PRICE_SQL = SALES_TYPED_CTE + """
+SELECT item_number, date, p.c AS state_bottle_cost_dollar, p.r AS state_bottle_retail_dollar
+FROM (
+  SELECT item_number, date,
+         first(struct_pack(c := state_bottle_cost, r := state_bottle_retail)
+               ORDER BY state_bottle_cost NULLS LAST, state_bottle_retail NULLS LAST) AS p
+  FROM sales_typed GROUP BY item_number, date
+)
+"""
+DIM_TIME_SQL = SALES_TYPED_CTE + """
+SELECT date,
+       CASE WHEN date IS NULL THEN NULL WHEN dayofweek(date) IN (0, 6) THEN 1 ELSE 0 END AS weekend,
+       year(date)::INT AS year, month(date)::INT AS month, quarter(date)::INT AS quarter
+FROM (SELECT DISTINCT date FROM sales_typed)
+"""
+FACT_ORDERS_SQL = SALES_TYPED_CTE + FACT_CTE + "SELECT * FROM fact"
+STAR_JOIN_SQL = SALES_TYPED_CTE + STAR_CTE + """
+SELECT invoice_number, date, store_number, zip_code, county_number, vendor_number, item_number,
+       category_number, bottles_sold, sale_dollar, volume_sold_liters, store_name, address,
+       store_location, item_description, vendor_name, city, category_name, weekend, year, month, quarter
+FROM star
+"""
