@@ -5,7 +5,7 @@ Each statement is defined beside the query it states; this module only gathers t
 
 from __future__ import annotations
 
-from starmart.plans import analytics, star
+from starmart.plans import analytics, history, quality, star
 
 ORACLE_SQL: dict[str, str] = {
     "sales_typed": star.SALES_TYPED_ORACLE_SQL,
@@ -34,4 +34,24 @@ ORACLE_SQL: dict[str, str] = {
     "markup_by_category": analytics.MARKUP_BY_CATEGORY_SQL,
     "bottle_size_mix": analytics.BOTTLE_SIZE_MIX_SQL,
     "signed_revenue_by_month": analytics.SIGNED_REVENUE_BY_MONTH_SQL,
+    "bad_value_report": quality.BAD_VALUE_REPORT_SQL,
+    "null_profile": quality.NULL_PROFILE_SQL,
+    "duplicate_lines": quality.DUPLICATE_LINES_SQL,
+    "invoice_conflicts": quality.INVOICE_CONFLICTS_SQL,
+    "late_lines": quality.LATE_LINES_SQL,
+    "dimension_key_conflicts": quality.DIMENSION_KEY_CONFLICTS_SQL,
+    "item_price_conflicts": quality.ITEM_PRICE_CONFLICTS_SQL,
+    "item_category_conflicts": quality.ITEM_CATEGORY_CONFLICTS_SQL,
+    "volume_consistency": quality.VOLUME_CONSISTENCY_SQL,
+    "sale_amount_check": quality.SALE_AMOUNT_CHECK_SQL,
+    "county_reference": quality.COUNTY_REFERENCE_SQL,
+    "item_description_variants": quality.ITEM_DESCRIPTION_VARIANTS_SQL,
+    "item_price_history": history.ITEM_PRICE_HISTORY_SQL,
+    "store_history": history.STORE_HISTORY_SQL,
+    "new_items_by_month": history.NEW_ITEMS_BY_MONTH_SQL,
+    "store_activity_gaps": history.STORE_ACTIVITY_GAPS_SQL,
+    "vendor_name_history": history.VENDOR_NAME_HISTORY_SQL,
+    "order_totals": history.ORDER_TOTALS_SQL,
+    "item_pair_affinity": history.ITEM_PAIR_AFFINITY_SQL,
+    "store_location_parse": history.STORE_LOCATION_PARSE_SQL,
 }

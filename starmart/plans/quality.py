@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from starmart.functions.parsing import parse_decimal
 from starmart.plans.star import dim_category, dim_city, dim_item, dim_store, dim_vendor
 from starmart.schema import LITERS_PER_GALLON, SALES_COLUMNS
-from starmart.sources.staged import typed_field
+from starmart.sources.staged import SALES_TYPED_CTE, duckdb_typed_expr, typed_field
 
 # Sale fields whose text is read as a number or a date.
 CHECKED_FIELDS = [
@@ -257,3 +257,130 @@ def item_description_variants(sales: DataFrame) -> DataFrame:
         )
         .filter(F.col("variants") >= 2)
     )
+
+
+# ---- DuckDB reference SQL over the staged extract ------------------------------------------
+
+_BLANK_SQL = "regexp_full_match({c}, '\\s*')"
+
+BAD_VALUE_REPORT_SQL = "SELECT column_name, raw_value, count(*) AS rows FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS column_name, \"{n}\" AS raw_value FROM liquor_sales "
+    f"WHERE \"{n}\" IS NOT NULL AND NOT {_BLANK_SQL.format(c=chr(34) + n + chr(34))} "
+    f"AND ({duckdb_typed_expr(n)}) IS NULL"
+    for n in CHECKED_FIELDS
+) + "\n) GROUP BY column_name, raw_value"
+
+_PROFILE_TEXT_COLUMNS = SALES_COLUMNS + ["source_file"]
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{n}' AS column_name, count(*) AS total_rows, "
+        f"count(*) FILTER (WHERE \"{n}\" IS NULL OR regexp_full_match(\"{n}\", '\\s*')) AS missing, "
+        f"count(DISTINCT CASE WHEN NOT regexp_full_match(\"{n}\", '\\s*') THEN \"{n}\" END) AS distinct_values "
+        f"FROM liquor_sales"
+        for n in _PROFILE_TEXT_COLUMNS
+    ]
+    + [
+        "SELECT 'received_at' AS column_name, count(*) AS total_rows, "
+        "count(*) FILTER (WHERE received_at IS NULL) AS missing, "
+        "count(DISTINCT received_at) AS distinct_values FROM liquor_sales"
+    ]
+)
+
+_ALL_FIELDS = ", ".join(f'"{n}"' for n in SALES_COLUMNS)
+
+DUPLICATE_LINES_SQL = f"""
+SELECT invoice_number, count(*) AS copies, count(DISTINCT source_file) AS files,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM liquor_sales GROUP BY {_ALL_FIELDS} HAVING count(*) > 1
+"""
+
+INVOICE_CONFLICTS_SQL = f"""
+SELECT invoice_number, count(*) AS variants, sum(n)::BIGINT AS rows FROM (
+  SELECT {_ALL_FIELDS}, count(*) AS n FROM liquor_sales WHERE invoice_number IS NOT NULL
+  GROUP BY {_ALL_FIELDS}
+) GROUP BY invoice_number HAVING count(*) > 1
+"""
+
+LATE_LINES_SQL = f"""
+SELECT source_file, min(received_at::DATE) AS received_date, count(*) AS lines,
+       count(*) FILTER (WHERE d IS NULL) AS unreadable_dates,
+       count(*) FILTER (WHERE received_at::DATE - d > 1) AS late_lines,
+       max(received_at::DATE - d)::INT AS max_lag_days
+FROM (SELECT source_file, received_at, {duckdb_typed_expr("date")} AS d FROM liquor_sales)
+GROUP BY source_file
+"""
+
+DIMENSION_KEY_CONFLICTS_SQL = SALES_TYPED_CTE + """
+SELECT dimension, key_value, count(*) AS versions FROM (
+  SELECT 'store' AS dimension, store_number::VARCHAR AS key_value FROM
+    (SELECT DISTINCT store_number, store_name, address, store_location FROM sales_typed)
+  UNION ALL SELECT 'item', item_number::VARCHAR FROM (SELECT DISTINCT item_number, item_description FROM sales_typed)
+  UNION ALL SELECT 'vendor', vendor_number::VARCHAR FROM (SELECT DISTINCT vendor_number, vendor_name FROM sales_typed)
+  UNION ALL SELECT 'city', zip_code FROM (SELECT DISTINCT zip_code, city FROM sales_typed)
+  UNION ALL SELECT 'category', category::VARCHAR FROM (SELECT DISTINCT category, category_name FROM sales_typed)
+) GROUP BY dimension, key_value HAVING count(*) > 1
+"""
+
+ITEM_PRICE_CONFLICTS_SQL = SALES_TYPED_CTE + """
+SELECT item_number, date, count(DISTINCT (state_bottle_cost, state_bottle_retail)) AS price_pairs,
+       count(*) AS lines, min(state_bottle_cost) AS min_cost, max(state_bottle_cost) AS max_cost
+FROM sales_typed WHERE item_number IS NOT NULL AND date IS NOT NULL
+GROUP BY item_number, date
+HAVING count(DISTINCT (state_bottle_cost, state_bottle_retail)) > 1
+"""
+
+ITEM_CATEGORY_CONFLICTS_SQL = SALES_TYPED_CTE + """
+SELECT * FROM (
+  SELECT item_number, category, count(*) AS lines, min(date) AS first_date, max(date) AS last_date,
+         count(*) OVER (PARTITION BY item_number) AS codes
+  FROM sales_typed WHERE item_number IS NOT NULL AND category IS NOT NULL
+  GROUP BY item_number, category
+) WHERE codes >= 2
+"""
+
+_BOTTLE_ML_SQL = (
+    "CASE WHEN regexp_full_match(bottle_volume, '\\s*[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)\\s*') "
+    "THEN trim(bottle_volume)::DOUBLE END"
+)
+
+VOLUME_CONSISTENCY_SQL = SALES_TYPED_CTE + f"""
+SELECT * FROM (
+  SELECT invoice_number, date, item_number, bottles_sold, bottle_ml, volume_sold_liters, volume_sold_gallons,
+         CASE WHEN lb AND gb THEN 'both' WHEN lb THEN 'liters' WHEN gb THEN 'gallons' END AS issue
+  FROM (
+    SELECT *, coalesce(abs(volume_sold_liters - bottles_sold * bottle_ml / 1000) > 0.01, false) AS lb,
+              coalesce(abs(volume_sold_gallons - volume_sold_liters / 3.785411784) > 0.01, false) AS gb
+    FROM (SELECT *, {_BOTTLE_ML_SQL} AS bottle_ml FROM sales_typed)
+  )
+) WHERE issue IS NOT NULL
+"""
+
+SALE_AMOUNT_CHECK_SQL = SALES_TYPED_CTE + """
+SELECT invoice_number, date, item_number, bottles_sold, state_bottle_retail, sale,
+       abs(bottles_sold) * state_bottle_retail AS expected_sale,
+       sale - abs(bottles_sold) * state_bottle_retail AS difference
+FROM sales_typed
+WHERE bottles_sold IS NOT NULL AND state_bottle_retail IS NOT NULL AND sale IS NOT NULL
+  AND abs(sale - abs(bottles_sold) * state_bottle_retail) > 0.005
+"""
+
+COUNTY_REFERENCE_SQL = SALES_TYPED_CTE + """
+SELECT county_number, first(county ORDER BY n DESC, county) AS county_name,
+       count(*) AS spellings, sum(n)::BIGINT AS lines
+FROM (
+  SELECT county_number, county, count(*) AS n FROM sales_typed
+  WHERE county_number IS NOT NULL AND county IS NOT NULL GROUP BY ALL
+) GROUP BY county_number
+"""
+
+ITEM_DESCRIPTION_VARIANTS_SQL = SALES_TYPED_CTE + """
+SELECT item_number, normal_form, count(*) AS variants, sum(n)::BIGINT AS lines,
+       first(item_description ORDER BY n DESC, item_description) AS spelling
+FROM (
+  SELECT item_number, item_description,
+         lower(trim(regexp_replace(item_description, '\\s+', ' ', 'g'))) AS normal_form, count(*) AS n
+  FROM sales_typed WHERE item_number IS NOT NULL AND item_description IS NOT NULL
+  GROUP BY item_number, item_description
+) GROUP BY item_number, normal_form HAVING count(*) >= 2
+"""

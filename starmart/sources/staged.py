@@ -53,7 +53,7 @@ def sales_typed(liquor_sales: DataFrame) -> DataFrame:
     return type_sales(liquor_sales)
 
 
-def _duckdb_typed_expr(name: str) -> str:
+def duckdb_typed_expr(name: str) -> str:
     c = f'"{name}"'
     if name in DATE_FIELDS:
         return (
@@ -84,7 +84,7 @@ def _duckdb_typed_expr(name: str) -> str:
 # DuckDB SQL stating the typed sales view over the staged extract; other reference
 # queries start from it as a common table expression.
 SALES_TYPED_SQL = "SELECT " + ",\n       ".join(
-    f"{_duckdb_typed_expr(n)} AS {n}" for n in SALES_COLUMNS
+    f"{duckdb_typed_expr(n)} AS {n}" for n in SALES_COLUMNS
 ) + "\nFROM liquor_sales"
 
 SALES_TYPED_CTE = f"WITH sales_typed AS (\n{SALES_TYPED_SQL}\n)\n"
