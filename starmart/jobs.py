@@ -402,3 +402,76 @@ def store_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starmart.plans import history
 
     return history.store_coordinates(typed_sales(spark, tables_dir))
+
+
+# ---- approximate aggregates and sampling ---------------------------------------------
+
+def approx_distinct_items_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct items each store bought (HyperLogLog++)."""
+    from starmart.operators.approx import approx_distinct_per_group
+    from pyspark.sql import functions as F
+
+    f = fact(spark, tables_dir).filter(F.col("store_number").isNotNull() & F.col("item_number").isNotNull())
+    return approx_distinct_per_group(f, ["store_number"], "item_number", "items_estimate")
+
+
+def approx_sale_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of line sale amounts per category."""
+    from starmart.operators.approx import approx_quantiles_per_group
+    from pyspark.sql import functions as F
+
+    f = fact(spark, tables_dir).filter(F.col("sale_dollar").isNotNull())
+    return approx_quantiles_per_group(
+        f, ["category_number"], "sale_dollar", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    )
+
+
+def approx_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items on at least one percent of all sales lines."""
+    from starmart.operators.approx import heavy_hitters
+
+    return heavy_hitters(fact(spark, tables_dir), "item_number", 0.01, "lines_estimate")
+
+
+def stratified_line_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible one-percent sample of fact rows, every store sampled at the same rate."""
+    from starmart.operators.approx import stratified_sample
+
+    return stratified_sample(fact(spark, tables_dir), 0.01, seed=20240101)
+
+
+# ---- graphs and models ---------------------------------------------------------------
+
+def store_address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store numbers grouped into shops linked by shared address and zip code."""
+    from starmart.plans import models
+
+    return models.store_address_components(typed_sales(spark, tables_dir))
+
+
+def store_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means sales territories over store positions."""
+    from starmart.plans import models
+
+    return models.store_location_clusters(typed_sales(spark, tables_dir))
+
+
+def daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statewide daily revenue forecast for the last quarter of the history."""
+    from starmart.plans import models
+
+    return models.daily_sales_forecast(fact(spark, tables_dir))
+
+
+def store_item_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly bottles per store and item for the next four weeks."""
+    from starmart.plans import models
+
+    return models.store_item_demand_forecast(fact(spark, tables_dir))
+
+
+def category_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted category codes for sales lines that lack one."""
+    from starmart.plans import models
+
+    return models.category_imputation(typed_sales(spark, tables_dir))
