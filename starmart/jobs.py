@@ -475,3 +475,17 @@ def category_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starmart.plans import models
 
     return models.category_imputation(typed_sales(spark, tables_dir))
+
+
+# ---- incremental loads ---------------------------------------------------------------
+
+def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the CSV deliveries one at a time to a date-partitioned star; per-date summary."""
+    from starmart.plans import incremental
+    from starmart.sources.sinks import source_key
+    from starmart.sources.tables import table_path
+
+    files = read_table(spark, tables_dir, "sales_drop_files")
+    key = source_key(table_path(tables_dir, "sales_drop_files"))
+    base = f"{warehouse_root(spark)}/{DATABASE}_daily/{key}"
+    return incremental.daily_load(files, base)
