@@ -72,9 +72,13 @@ def dim_time(sales: DataFrame) -> DataFrame:
     return days.withColumns(calendar_columns("date")).select(*STAR_COLUMNS["time"])
 
 
-def fact_orders(sales: DataFrame) -> DataFrame:
-    """Every sales line with natural keys and three measures; repeats kept."""
+def fact_orders(sales: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every sales line with natural keys and three measures; repeats kept.
+
+    ``keep`` names columns of ``sales`` (such as a source file) placed before the fact columns.
+    """
     return sales.select(
+        *(keep or []),
         "invoice_number",
         "date",
         "store_number",
