@@ -68,7 +68,7 @@ def published_columns(spark: SparkSession, database: str = DATABASE) -> DataFram
     """The registered columns of the eight tables as the catalog lists them."""
     rows = []
     for name in STAR_TABLE_NAMES:
-        for i, col in enumerate(spark.catalog.listColumns(name, database), start=1):
+        for i, col in enumerate(spark.catalog.listColumns(f"{database}.{name}"), start=1):
             rows.append((name, i, col.name, col.dataType, col.description))
     return spark.createDataFrame(rows, PUBLISHED_COLUMNS_SCHEMA)
 
