@@ -155,8 +155,9 @@ def stream_windowed_sales_watermark(
 
     A day is final once the watermark (latest sale date seen minus ``delay``)
     passes its end: it is then emitted once (append mode) and its state dropped.
-    Records for a day already final arrive too late and are dropped. Days still
-    open when the input is exhausted are not emitted.
+    Records older than the watermark of the previous micro-batch arrive too late
+    and are dropped (Spark filters late rows against the watermark the previous
+    batch ended with). Days still open when the input is exhausted are not emitted.
     """
     recs = csv_scan(delivery_stream(spark, landing_dir, max_files_per_trigger))
     events = recs.filter(F.col("date").isNotNull()).withColumn(
