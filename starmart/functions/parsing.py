@@ -15,8 +15,6 @@ _INT_PATTERN = r"^\s*(-?[0-9]+)(\.0)?\s*$"
 _MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 # ISO year-month-day.
 _ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Digits with at most one decimal point and at least one digit.
-_MONEY_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Signed decimal number.
 _DECIMAL_PATTERN = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
@@ -32,10 +30,12 @@ def empty_to_null(c: Column | str) -> Column:
 
 
 def parse_int(c: Column | str) -> Column:
-    """32-bit int from '-12', ' 56 ' or '56.0'; anything else, or out of range, is NULL."""
-    c = _col(c)
-    digits = F.regexp_extract(c, _INT_PATTERN, 1)
-    return F.when(c.rlike(_INT_PATTERN), digits.try_cast("int"))
+    """32-bit int from '-12', ' 56 ' or '56.0'; anything else, or out of range, is NULL.
+
+    The anchored pattern yields an empty string when it does not match, and an
+    empty string casts to NULL, so one regular expression does both jobs.
+    """
+    return F.regexp_extract(_col(c), _INT_PATTERN, 1).try_cast("int")
 
 
 def strip_non_numeric(c: Column | str) -> Column:
@@ -47,10 +47,11 @@ def parse_money(c: Column | str) -> Column:
     """Money text to double after stripping all but digits and dots.
 
     '$1,234.50' is 1234.5; '-$5.00' is 5.0 (the sign is lost, as in the original
-    cleaning rule); '1.2.3', '.', 'N/A' and empty text are NULL.
+    cleaning rule); '1.2.3', '.', 'N/A' and empty text are NULL. After stripping
+    only digits and dots remain, and such text casts to a double exactly when it
+    has at least one digit and at most one dot.
     """
-    s = strip_non_numeric(c)
-    return F.when(s.rlike(_MONEY_PATTERN), s.try_cast("double"))
+    return strip_non_numeric(c).try_cast("double")
 
 
 def parse_float(c: Column | str) -> Column:
@@ -71,11 +72,7 @@ def parse_date(c: Column | str) -> Column:
     Impossible dates such as 02/30/2021 and any other text give NULL.
     """
     c = _col(c)
-    month = F.lpad(F.regexp_extract(c, _MDY_PATTERN, 1), 2, "0")
-    day = F.lpad(F.regexp_extract(c, _MDY_PATTERN, 2), 2, "0")
-    year = F.regexp_extract(c, _MDY_PATTERN, 3)
-    iso_from_mdy = F.concat_ws("-", year, month, day)
     return (
-        F.when(c.rlike(_MDY_PATTERN), F.try_to_date(iso_from_mdy, "yyyy-MM-dd"))
+        F.when(c.rlike(_MDY_PATTERN), F.try_to_date(c, "M/d/yyyy"))
         .when(c.rlike(_ISO_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
     )

@@ -24,7 +24,7 @@ def publish_base(spark: SparkSession) -> str:
 
 
 def typed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return type_sales_frame(read_table(spark, tables_dir, "liquor_sales"))
+    return type_sales_frame(read_table(spark, tables_dir, "liquor_sales", spread_rows=True))
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def star_build_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- data-quality reports ------------------------------------------------------------
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "liquor_sales")
+    return read_table(spark, tables_dir, "liquor_sales", spread_rows=True)
 
 
 def bad_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:

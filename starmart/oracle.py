@@ -19,6 +19,7 @@ ORACLE_SQL: dict[str, str] = {
     "fact_orders": star.FACT_ORDERS_SQL,
     "star_join": star.STAR_JOIN_SQL,
     "revenue_by_quarter_category": analytics.REVENUE_BY_QUARTER_CATEGORY_SQL,
+    "revenue_by_quarter_category_sql": analytics.REVENUE_BY_QUARTER_CATEGORY_SQL,
     "daily_store_sales": analytics.DAILY_STORE_SALES_SQL,
     "monthly_county_sales": analytics.MONTHLY_COUNTY_SALES_SQL,
     "weekly_sales_iso": analytics.WEEKLY_SALES_ISO_SQL,

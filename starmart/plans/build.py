@@ -2,8 +2,8 @@
 
 Laws the build keeps:
 
-* Typed lines are staged once as Parquet; the eight tables read that staging
-  copy with column pruning, so raw text is parsed once per build.
+* Lines are typed once per build: the typed frame is persisted and all eight
+  tables are derived from it.
 * All eight schemas are checked before the first write; a wrong schema fails
   the build without touching any published directory.
 * Each table replaces its directory with an overwrite write, which the output
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +25,6 @@ from starmart.plans.star import STAR_BUILDERS
 from starmart.schema import STAR_DIRECTORIES, STAR_SCHEMAS, STAR_TABLE_NAMES
 from starmart.sources.sinks import write_parquet_overwrite
 
-STAGING_DIR = "_staging/sales_typed.parquet"
-
 AUDIT_SCHEMA = "table_name string, row_count bigint"
 SCHEMA_REPORT_SCHEMA = "table_name string, ordinal int, column_name string, data_type string"
 
@@ -54,11 +53,14 @@ def check_star_schemas(tables: dict[str, DataFrame]) -> None:
         raise StarSchemaError("; ".join(problems))
 
 
-def stage_typed(typed: DataFrame, base: str) -> DataFrame:
-    """Write the typed lines once under ``base`` and return a frame reading that copy."""
-    path = f"{base.rstrip('/')}/{STAGING_DIR}"
-    typed.write.mode("overwrite").parquet(path)
-    return typed.sparkSession.read.parquet(path)
+def stage_typed(typed: DataFrame) -> DataFrame:
+    """Type the lines once for all eight tables.
+
+    The typed frame is persisted (memory, spilling to disk); the first table
+    write materializes it and the others read the persisted blocks. A lost
+    block is recomputed from the source for that partition only.
+    """
+    return typed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def star_tables(typed: DataFrame) -> dict[str, DataFrame]:
@@ -66,23 +68,30 @@ def star_tables(typed: DataFrame) -> dict[str, DataFrame]:
     return {name: STAR_BUILDERS[name](typed) for name in STAR_TABLE_NAMES}
 
 
-def publish_star(typed: DataFrame, base: str, parallel_writes: int = 4) -> DataFrame:
-    """Stage, check, write and audit the eight star tables under ``base``.
+def publish_star(typed: DataFrame, base: str, parallel_writes: int = 8) -> DataFrame:
+    """Type once, check, write and audit the eight star tables under ``base``.
 
     Returns the audit: one row per table with the number of rows written to it.
     Independent table writes are submitted concurrently so that small
     dimensions do not leave the cluster idle between jobs.
     """
     spark = typed.sparkSession
-    staged = stage_typed(typed, base)
-    tables = star_tables(staged)
+    tables = star_tables(typed)
     check_star_schemas(tables)
+    staged = stage_typed(typed)
+    tables = star_tables(staged)
 
     def write(name: str) -> tuple[str, int]:
         return name, write_parquet_overwrite(tables[name], table_path(base, name))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        counts = dict(pool.map(write, STAR_TABLE_NAMES))
+    try:
+        # The fact is written first: it reads every typed row, which fills the
+        # persisted copy that the seven dimension writes then share.
+        counts = dict([write("orders")])
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            counts.update(pool.map(write, [n for n in STAR_TABLE_NAMES if n != "orders"]))
+    finally:
+        staged.unpersist()
     return spark.createDataFrame([(n, counts[n]) for n in STAR_TABLE_NAMES], AUDIT_SCHEMA)
 
 

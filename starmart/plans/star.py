@@ -7,6 +7,8 @@ Every builder is a pure ``DataFrame -> DataFrame`` function over typed sales
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,12 +143,19 @@ def star_join(
     broadcast only when its measured row count is at most ``broadcast_max_rows``.
     """
     attach = list(dims) if attach is None else attach
+
+    def reduce_and_size(name: str) -> DataFrame:
+        reduced = unique_dimension(dims[name], name).withColumnRenamed(JOIN_EDGES[name][1], "_dim_key")
+        return sized_broadcast(reduced, broadcast_max_rows)
+
+    # The dimensions are measured concurrently; each is a small aggregate.
+    with ThreadPoolExecutor(max_workers=max(1, len(attach))) as pool:
+        reduced = dict(zip(attach, pool.map(reduce_and_size, attach)))
     out = fact
     for name in attach:
-        fact_key, dim_key, attrs = JOIN_EDGES[name]
-        reduced = unique_dimension(dims[name], name).withColumnRenamed(dim_key, "_dim_key")
-        reduced = sized_broadcast(reduced, broadcast_max_rows)
-        out = out.join(reduced, out[fact_key] == reduced["_dim_key"], "left").drop("_dim_key")
+        fact_key = JOIN_EDGES[name][0]
+        dim = reduced[name]
+        out = out.join(dim, out[fact_key] == dim["_dim_key"], "left").drop("_dim_key")
     out = out.withColumns(calendar_columns("date"))
     wanted = list(fact.columns)
     for name in attach:

@@ -1,4 +1,4 @@
-"""Locating the input tables of a deployment.
+"""Locating and reading the input tables of a deployment.
 
 A deployment keeps each input table as a Parquet directory ``<tables_dir>/<name>.parquet``.
 """
@@ -12,5 +12,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    A large table arrives as many files and row groups and is left as it is. A
+    table written as one row group would otherwise be parsed and typed by a
+    single task; one round-robin exchange lets every core share that work.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
