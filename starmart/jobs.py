@@ -251,8 +251,9 @@ def star_build_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- data-quality reports ------------------------------------------------------------
 
-def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "liquor_sales", spread_rows=True)
+def _staged(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+    """The raw staged extract; ``spread_rows`` spreads an unsplit input before CPU-heavy work."""
+    return read_table(spark, tables_dir, "liquor_sales", spread_rows=spread_rows)
 
 
 def bad_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,21 +274,21 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines delivered more than once."""
     from starmart.plans import quality
 
-    return quality.duplicate_lines(_staged(spark, tables_dir))
+    return quality.duplicate_lines(_staged(spark, tables_dir, spread_rows=False))
 
 
 def invoice_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice numbers reused on lines with different content."""
     from starmart.plans import quality
 
-    return quality.invoice_conflicts(_staged(spark, tables_dir))
+    return quality.invoice_conflicts(_staged(spark, tables_dir, spread_rows=False))
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery lateness per staged source file."""
     from starmart.plans import quality
 
-    return quality.late_lines(_staged(spark, tables_dir))
+    return quality.late_lines(_staged(spark, tables_dir, spread_rows=False))
 
 
 def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

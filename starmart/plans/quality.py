@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.parsing import parse_decimal
+from starmart.operators.relational import sized_broadcast
 from starmart.plans.star import dim_category, dim_city, dim_item, dim_store, dim_vendor
 from starmart.schema import LITERS_PER_GALLON, SALES_COLUMNS
 from starmart.sources.staged import SALES_TYPED_CTE, duckdb_typed_expr, typed_field
@@ -61,13 +62,31 @@ def null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+# Largest candidate-key set broadcast into the exact pass of the duplicate reports.
+CANDIDATE_BROADCAST_ROWS = 5_000_000
+
+
+def _row_hash() -> F.Column:
+    """64-bit hash of the 24 sale fields as text (NULL-aware); equal lines hash equally."""
+    return F.xxhash64(*[F.col(c) for c in SALES_COLUMNS])
+
+
 def duplicate_lines(raw: DataFrame) -> DataFrame:
-    """Sales lines (all 24 fields as text) delivered more than once, with copies and arrival span."""
+    """Sales lines (all 24 fields as text) delivered more than once, with copies and arrival span.
+
+    A first pass counts 64-bit row hashes, which shuffles eight bytes per line
+    instead of the whole line; only lines whose hash occurs more than once go
+    on to the exact grouping by all 24 fields, so hash collisions can add
+    candidates but never change the answer.
+    """
+    hashed = raw.withColumn("_h", _row_hash())
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(sized_broadcast(repeated, CANDIDATE_BROADCAST_ROWS), "_h", "left_semi")
     return (
-        raw.groupBy(*SALES_COLUMNS)
+        candidates.groupBy(*SALES_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.countDistinct("source_file").alias("files"),
+            F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
@@ -77,12 +96,19 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
 
 def invoice_conflicts(raw: DataFrame) -> DataFrame:
-    """Invoice numbers carried by lines that differ in at least one of the 24 fields."""
-    variants = (
-        raw.filter(F.col("invoice_number").isNotNull())
-        .groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Invoice numbers carried by lines that differ in at least one of the 24 fields.
+
+    Only invoice numbers on more than one line can conflict; a narrow count by
+    invoice number finds them, and the exact comparison of whole lines runs on
+    those lines alone.
+    """
+    numbered = raw.filter(F.col("invoice_number").isNotNull())
+    shared = (
+        numbered.groupBy("invoice_number").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1).select("invoice_number")
     )
+    candidates = numbered.join(sized_broadcast(shared, CANDIDATE_BROADCAST_ROWS), "invoice_number", "left_semi")
+    variants = candidates.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         variants.groupBy("invoice_number")
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").cast("bigint").alias("rows"))
