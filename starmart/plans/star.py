@@ -170,10 +170,65 @@ def star_dimensions(sales: DataFrame, names: list[str] | None = None) -> dict[st
     return {n: STAR_BUILDERS[n](sales) for n in names}
 
 
+_MAX_ATTRS = max(len(attrs) for _, _, attrs in JOIN_EDGES.values())
+
+
+def unique_dimensions(
+    sales: DataFrame, names: list[str], broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> dict[str, DataFrame]:
+    """All requested dimensions of ``sales``, each unique by key, from one pass over the lines.
+
+    Every line is exploded into one slot per dimension (kind, int key, text key,
+    attributes) and one grouped ``min(struct)`` keeps, per key, the smallest
+    attribute tuple (NULLs last). Partial aggregation collapses the slots before
+    the shuffle, so the result is as small as the dimensions. It is persisted,
+    counted once, and broadcast when that count is at most ``broadcast_max_rows``.
+    """
+    slots = []
+    for name in names:
+        _, key, attrs = JOIN_EDGES[name]
+        is_text = key == "zip_code"
+        padded = [F.col(a) for a in attrs] + [F.lit(None).cast("string")] * (_MAX_ATTRS - len(attrs))
+        slots.append(F.struct(
+            F.lit(name).alias("kind"),
+            (F.lit(None) if is_text else F.col(key)).cast("int").alias("int_key"),
+            (F.col(key) if is_text else F.lit(None)).cast("string").alias("text_key"),
+            *[c.alias(f"a{i}") for i, c in enumerate(padded)],
+        ))
+    attr_cols = [f"a{i}" for i in range(_MAX_ATTRS)]
+    lines = sales.select(F.explode(F.array(*slots)).alias("s")).select("s.*")
+    lines = lines.filter(F.col("int_key").isNotNull() | F.col("text_key").isNotNull())
+    best = first_by_key(lines, ["kind", "int_key", "text_key"], attr_cols)
+    best = sized_broadcast(best, broadcast_max_rows)
+    out = {}
+    for name in names:
+        _, key, attrs = JOIN_EDGES[name]
+        key_col = "text_key" if key == "zip_code" else "int_key"
+        out[name] = best.filter(F.col("kind") == name).select(
+            F.col(key_col).alias("_dim_key"), *[F.col(f"a{i}").alias(a) for i, a in enumerate(attrs)]
+        )
+    return out
+
+
 def star_view(sales: DataFrame, attach: list[str] | None = None) -> DataFrame:
-    """``star_join`` of the fact and dimensions of one typed sales frame."""
+    """Fact rows of one typed sales frame with the chosen dimensions' attributes attached.
+
+    Equivalent to ``star_join(fact_orders(sales), star_dimensions(sales), attach)``,
+    with the reduced dimensions built in one pass by ``unique_dimensions``.
+    """
     attach = list(JOIN_EDGES) if attach is None else attach
-    return star_join(fact_orders(sales), star_dimensions(sales, attach), attach)
+    fact = fact_orders(sales)
+    out = fact
+    if attach:
+        reduced = unique_dimensions(sales, attach)
+        for name in attach:
+            dim = reduced[name]
+            out = out.join(dim, out[JOIN_EDGES[name][0]] == dim["_dim_key"], "left").drop("_dim_key")
+    out = out.withColumns(calendar_columns("date"))
+    wanted = list(fact.columns)
+    for name in attach:
+        wanted += JOIN_EDGES[name][2]
+    return out.select(*wanted, "weekend", "year", "month", "quarter")
 
 
 # ---- DuckDB reference SQL over the staged extract ------------------------------------------
