@@ -204,25 +204,27 @@ def store_item_demand_forecast(fact: DataFrame, weeks_ahead: int = 4, lookback_w
         (F.sum("bottles") / F.lit(float(lookback_weeks))).alias("base_rate")
     )
     statewide = lines.groupBy("week").agg(F.sum("bottles_sold").alias("total"))
+    # Statewide seasonal ratio: each target week's total one year earlier over the mean
+    # weekly total of the lookback window one year earlier (1.0 when unknown).
+    ly_window = statewide.filter(
+        (F.col("week") >= F.date_sub(lookback_start, 364)) & (F.col("week") < F.date_sub(F.lit(next_week), 364))
+    ).agg(F.sum("total")).first()[0]
     targets = spark.range(weeks_ahead).select(
-        F.date_add(F.lit(next_week), (F.col("id") * 7).cast("int")).alias("week_start"),
         (F.col("id") + 1).cast("int").alias("horizon"),
+        F.date_add(F.lit(next_week), (F.col("id") * 7).cast("int")).alias("week_start"),
     )
-    last_year_target = statewide.select(
-        F.date_add("week", 364).alias("week_start"), F.col("total").alias("ly_target")
+    last_year_target = statewide.select(F.date_add("week", 364).alias("week_start"), F.col("total").alias("ly_target"))
+    window_mean = F.lit(float(ly_window) / lookback_weeks if ly_window else None).cast("double")
+    factors = targets.join(last_year_target, "week_start", "left").select(
+        "week_start", "horizon",
+        F.coalesce(F.col("ly_target") / window_mean, F.lit(1.0)).alias("season"),
     )
-    last_year_window = statewide.filter(
-        (F.col("week") >= F.date_sub(lookback_start, 364)) & (F.col("week") < F.date_sub(F.lit(next_week), 364))
-    ).agg((F.sum("total") / F.lit(float(lookback_weeks))).alias("ly_window"))
-    factors = (
-        targets.join(last_year_target, "week_start", "left")
-        .join(last_year_window, how="left")
-        .select(
-            "week_start", "horizon",
-            F.coalesce(F.col("ly_target") / F.col("ly_window"), F.lit(1.0)).alias("season"),
-        )
+    # One row per pair and horizon, then an equi-join with the ``weeks_ahead`` factor rows.
+    horizons = base.select(
+        "store_number", "item_number", "base_rate",
+        F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))).alias("horizon"),
     )
-    return base.join(F.broadcast(factors), how="inner").select(
+    return horizons.join(F.broadcast(factors), "horizon").select(
         "store_number", "item_number", "week_start", "horizon",
         F.greatest(F.col("base_rate") * F.col("season"), F.lit(0.0)).alias("forecast_bottles"),
     )
