@@ -19,8 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     table written as one row group would otherwise be parsed and typed by a
     single task; one round-robin exchange lets every core share that work.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the planned splits read the input as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
