@@ -135,3 +135,18 @@ def test_demand_forecast_shape(spark, tables_dir):
     out = models.store_item_demand_forecast(jobs.fact(spark, tables_dir)).collect()
     assert out and all(r.forecast_bottles >= 0 and 1 <= r.horizon <= 4 for r in out)
     assert len({(r.store_number, r.item_number, r.week_start) for r in out}) == len(out)
+
+
+def test_clusters_assign_each_store_to_its_nearest_centre(spark, tables_dir):
+    typed = jobs.typed_sales(spark, tables_dir)
+    rows = models.store_location_clusters(typed, k=5).collect()
+    centres = {r.cluster: (r.center_latitude, r.center_longitude) for r in rows}
+    lat0 = sum(r.latitude for r in rows) / len(rows)
+    scale = math.cos(math.radians(lat0))
+
+    def dist(r, c):
+        return ((r.latitude - c[0]) ** 2 + ((r.longitude - c[1]) * scale) ** 2) ** 0.5
+
+    for r in rows:
+        best = min(dist(r, c) for c in centres.values())
+        assert dist(r, centres[r.cluster]) <= best + 1e-6
