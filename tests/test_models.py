@@ -61,6 +61,8 @@ def test_approx_bounds(spark, tables_dir):
     }
     assert set(est) == set(exact)
     assert all(abs(est[s] - exact[s]) <= 0.15 * exact[s] for s in exact)
+    within_5 = sum(abs(est[s] - exact[s]) <= 0.05 * exact[s] for s in exact)
+    assert within_5 >= 0.99 * len(exact)
     q = jobs.approx_sale_quantiles_by_category(spark, tables_dir).collect()
     vals = {}
     for r in fact.filter("sale_dollar IS NOT NULL").select("category_number", "sale_dollar").collect():
