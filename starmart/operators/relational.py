@@ -8,8 +8,6 @@ is collapsed before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-import re
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,6 +108,3 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
         return F.broadcast(df)
     return df
 
-
-def safe_identifier(text: str) -> str:
-    return re.sub(r"[^0-9A-Za-z_]", "_", text)
