@@ -46,10 +46,11 @@ def strip_non_numeric(c: Column | str) -> Column:
 def parse_money(c: Column | str) -> Column:
     """Money text to double after stripping all but digits and dots.
 
-    '$1,234.50' is 1234.5; '-$5.00' is 5.0 (the sign is lost, as in the original
-    cleaning rule); '1.2.3', '.', 'N/A' and empty text are NULL. After stripping
-    only digits and dots remain, and such text casts to a double exactly when it
-    has at least one digit and at most one dot.
+    '$1,234.50' is 1234.5; '-$5.00' is 5.0 (cleaning drops the sign, so return lines
+    read as positive; signed_revenue_by_month restores it from bottles_sold);
+    '1.2.3', '.', 'N/A' and empty text are NULL. After stripping only digits and
+    dots remain, and such text casts to a double exactly when it has at least one
+    digit and at most one dot.
     """
     return strip_non_numeric(c).try_cast("double")
 
