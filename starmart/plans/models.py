@@ -178,55 +178,60 @@ def daily_sales_forecast(fact: DataFrame, holdout_days: int = 92) -> DataFrame:
 
 # ---- weekly store x item demand ------------------------------------------------------------
 
-def store_item_demand_forecast(fact: DataFrame, weeks_ahead: int = 4, lookback_weeks: int = 13) -> DataFrame:
-    """Weekly bottles per (store, item) for the ``weeks_ahead`` weeks after the last full week.
-
-    The forecast is the mean weekly bottles over the trailing ``lookback_weeks``
-    weeks (weeks without purchases count as zero), scaled by the statewide
-    seasonal ratio of the target week to the lookback window one year earlier.
-    Pairs with no purchase in the lookback window are not forecast.
+def store_item_demand_forecast(
+    fact: DataFrame, weeks_ahead: int = 4, lookback_weeks: int = 52, as_of=None
+) -> DataFrame:
+    """Weekly bottles per (store, item) for the ``weeks_ahead`` weeks after the history's last week.
+
+    Store x item demand is sparse and intermittent, so the base rate is the mean
+    weekly bottles over a long trailing window (``lookback_weeks``, weeks without
+    purchases counting as zero); a short window over-forecasts pairs that just
+    happened to sell. The rate is scaled by one statewide seasonal factor: the
+    mean weekly total of the target weeks one year earlier over the mean weekly
+    total of the lookback window one year earlier (1.0 when that year is missing).
+    Pairs with no purchase in the window are not forecast.
+
+    ``as_of`` (a date) forecasts as if the history ended the day before it, which
+    backtests the forecast on weeks whose sales are known.
     """
+    if as_of is not None:
+        fact = fact.filter(F.col("date") < F.lit(as_of))
     lines = fact.filter(
         F.col("store_number").isNotNull() & F.col("item_number").isNotNull() & F.col("date").isNotNull()
     ).select("store_number", "item_number", week_start("date").alias("week"), "bottles_sold")
-    weekly = lines.groupBy("store_number", "item_number", "week").agg(
-        F.coalesce(F.sum("bottles_sold"), F.lit(0)).alias("bottles")
-    )
-    last_day = fact.agg(F.max("date")).first()[0]
     spark = fact.sparkSession
-    anchors = spark.range(1).select(
-        week_start(F.date_add(F.lit(last_day), 1)).alias("next_week")
-    ).first()
-    next_week = anchors.next_week
+    last_day = fact.agg(F.max("date")).first()[0]
+    # The first forecast week is the one after the week holding the last day of history.
+    next_week = spark.range(1).select(F.date_add(week_start(F.lit(last_day)), 7).alias("w")).first().w
     lookback_start = F.date_sub(F.lit(next_week), 7 * lookback_weeks)
-    recent = weekly.filter((F.col("week") >= lookback_start) & (F.col("week") < F.lit(next_week)))
-    base = recent.groupBy("store_number", "item_number").agg(
-        (F.sum("bottles") / F.lit(float(lookback_weeks))).alias("base_rate")
-    )
-    statewide = lines.groupBy("week").agg(F.sum("bottles_sold").alias("total"))
-    # Statewide seasonal ratio: each target week's total one year earlier over the mean
-    # weekly total of the lookback window one year earlier (1.0 when unknown).
-    ly_window = statewide.filter(
-        (F.col("week") >= F.date_sub(lookback_start, 364)) & (F.col("week") < F.date_sub(F.lit(next_week), 364))
-    ).agg(F.sum("total")).first()[0]
-    targets = spark.range(weeks_ahead).select(
-        (F.col("id") + 1).cast("int").alias("horizon"),
-        F.date_add(F.lit(next_week), (F.col("id") * 7).cast("int")).alias("week_start"),
-    )
-    last_year_target = statewide.select(F.date_add("week", 364).alias("week_start"), F.col("total").alias("ly_target"))
-    window_mean = F.lit(float(ly_window) / lookback_weeks if ly_window else None).cast("double")
-    factors = targets.join(last_year_target, "week_start", "left").select(
-        "week_start", "horizon",
-        F.coalesce(F.col("ly_target") / window_mean, F.lit(1.0)).alias("season"),
-    )
-    # One row per pair and horizon, then an equi-join with the ``weeks_ahead`` factor rows.
-    horizons = base.select(
-        "store_number", "item_number", "base_rate",
-        F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))).alias("horizon"),
+    horizon_end = F.date_add(F.lit(next_week), 7 * weeks_ahead)
+
+    base = (
+        lines.filter((F.col("week") >= lookback_start) & (F.col("week") < F.lit(next_week)))
+        .groupBy("store_number", "item_number")
+        .agg((F.coalesce(F.sum("bottles_sold"), F.lit(0)) / F.lit(float(lookback_weeks))).alias("base_rate"))
     )
-    return horizons.join(F.broadcast(factors), "horizon").select(
-        "store_number", "item_number", "week_start", "horizon",
-        F.greatest(F.col("base_rate") * F.col("season"), F.lit(0.0)).alias("forecast_bottles"),
+    statewide = lines.groupBy("week").agg(F.coalesce(F.sum("bottles_sold"), F.lit(0)).alias("total"))
+    year_before = statewide.select(F.date_add("week", 364).alias("week"), "total").agg(
+        F.sum(F.when((F.col("week") >= F.lit(next_week)) & (F.col("week") < horizon_end), F.col("total")))
+        .alias("target"),
+        F.sum(F.when((F.col("week") >= lookback_start) & (F.col("week") < F.lit(next_week)), F.col("total")))
+        .alias("window"),
+    ).first()
+    season = 1.0
+    if year_before.target and year_before.window:
+        season = (year_before.target / weeks_ahead) / (year_before.window / lookback_weeks)
+
+    # One row per pair and horizon week; the horizon list is ``weeks_ahead`` long.
+    horizons = F.sequence(F.lit(1), F.lit(weeks_ahead))
+    return base.select(
+        "store_number", "item_number", "base_rate", F.explode(horizons).alias("horizon")
+    ).select(
+        "store_number",
+        "item_number",
+        F.date_add(F.lit(next_week), (F.col("horizon") - 1) * 7).alias("week_start"),
+        F.col("horizon").cast("int").alias("horizon"),
+        F.greatest(F.col("base_rate") * F.lit(season), F.lit(0.0)).alias("forecast_bottles"),
     )
 
 

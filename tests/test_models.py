@@ -152,3 +152,49 @@ def test_clusters_assign_each_store_to_its_nearest_centre(spark, tables_dir):
     for r in rows:
         best = min(dist(r, c) for c in centres.values())
         assert dist(r, centres[r.cluster]) <= best + 1e-6
+
+
+def test_demand_forecast_on_held_out_weeks(spark):
+    """Backtest over four held-out weeks, on every pair forecast or sold in them.
+
+    Replenishment needs expected demand, so the checks are squared error (which
+    the mean minimises) against the last-week naive forecast, and total bias.
+    """
+    import datetime
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    fact = jobs.fact(spark, tables_dir)
+    as_of = datetime.date(2022, 10, 3)  # a Monday; the four weeks from it are held out
+    fc = models.store_item_demand_forecast(fact, as_of=as_of)
+    assert {r.week_start for r in fc.select("week_start").distinct().collect()} == {
+        as_of + datetime.timedelta(days=7 * i) for i in range(4)
+    }
+    weekly = (
+        fact.filter("store_number IS NOT NULL AND item_number IS NOT NULL AND date IS NOT NULL")
+        .groupBy("store_number", "item_number", F.date_trunc("week", "date").cast("date").alias("week_start"))
+        .agg(F.coalesce(F.sum("bottles_sold"), F.lit(0)).alias("actual"))
+    )
+    held = weekly.filter(
+        (F.col("week_start") >= F.lit(as_of)) & (F.col("week_start") < F.lit(as_of + datetime.timedelta(days=28)))
+    )
+    last_week = weekly.filter(F.col("week_start") == F.lit(as_of - datetime.timedelta(days=7))).select(
+        "store_number", "item_number", F.col("actual").alias("naive")
+    )
+    scored = (
+        fc.join(held, ["store_number", "item_number", "week_start"], "full")
+        .join(last_week, ["store_number", "item_number"], "left")
+        .select(
+            F.coalesce("forecast_bottles", F.lit(0.0)).alias("f"),
+            F.coalesce("actual", F.lit(0)).alias("a"),
+            F.coalesce("naive", F.lit(0)).alias("n"),
+        )
+        .agg(
+            F.avg((F.col("f") - F.col("a")) ** 2).alias("model"),
+            F.avg((F.col("n") - F.col("a")) ** 2).alias("naive"),
+            F.sum("f").alias("forecast_total"),
+            F.sum("a").alias("actual_total"),
+        )
+        .first()
+    )
+    assert scored.model <= scored.naive
+    assert abs(scored.forecast_total - scored.actual_total) <= 0.15 * scored.actual_total
