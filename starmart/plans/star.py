@@ -210,7 +210,9 @@ def unique_dimensions(
     return out
 
 
-def star_view(sales: DataFrame, attach: list[str] | None = None) -> DataFrame:
+def star_view(
+    sales: DataFrame, attach: list[str] | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Fact rows of one typed sales frame with the chosen dimensions' attributes attached.
 
     Equivalent to ``star_join(fact_orders(sales), star_dimensions(sales), attach)``,
@@ -220,7 +222,7 @@ def star_view(sales: DataFrame, attach: list[str] | None = None) -> DataFrame:
     fact = fact_orders(sales)
     out = fact
     if attach:
-        reduced = unique_dimensions(sales, attach)
+        reduced = unique_dimensions(sales, attach, broadcast_max_rows)
         for name in attach:
             dim = reduced[name]
             out = out.join(dim, out[JOIN_EDGES[name][0]] == dim["_dim_key"], "left").drop("_dim_key")
