@@ -43,34 +43,42 @@ def sales_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store dimension: distinct (store_number, store_name, address, store_location) tuples."""
     return star.dim_store(typed_sales(spark, tables_dir))
 
 
 def dim_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item dimension: distinct (item_number, item_description) pairs."""
     return star.dim_item(typed_sales(spark, tables_dir))
 
 
 def dim_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor dimension: distinct (vendor_number, vendor_name) pairs."""
     return star.dim_vendor(typed_sales(spark, tables_dir))
 
 
 def dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City dimension: distinct (zip_code, city) pairs."""
     return star.dim_city(typed_sales(spark, tables_dir))
 
 
 def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category dimension: distinct (category, category_name) pairs."""
     return star.dim_category(typed_sales(spark, tables_dir))
 
 
 def dim_item_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price history: one whole line's cost and retail price per item and sale day."""
     return star.dim_item_price(typed_sales(spark, tables_dir))
 
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar: each sale date that occurs with weekend flag, year, month and quarter."""
     return star.dim_time(typed_sales(spark, tables_dir))
 
 
 def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders fact: every line with its natural keys and three measures, repeats kept."""
     return fact(spark, tables_dir)
 
 
@@ -139,62 +147,77 @@ def revenue_by_quarter_category_sql(spark: SparkSession, tables_dir: str) -> Dat
 # ---- analyst reports ------------------------------------------------------------------
 
 def daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, bottles, litres and revenue per store and sale day."""
     return analytics.daily_store_sales(fact(spark, tables_dir))
 
 
 def monthly_county_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, revenue, litres and selling stores per county number and month."""
     return analytics.monthly_county_sales(fact(spark, tables_dir))
 
 
 def weekly_sales_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statewide lines, revenue and trading days per ISO week."""
     return analytics.weekly_sales_iso(fact(spark, tables_dir))
 
 
 def top_items_by_category_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-selling items by revenue per category name and year."""
     return analytics.top_items_by_category_year(star_rows(spark, tables_dir, ["item", "category"]))
 
 
 def vendor_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's revenue and share of its year's revenue."""
     return analytics.vendor_share_by_year(star_rows(spark, tables_dir, ["vendor"]))
 
 
 def weekend_vs_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend against weekday trade per year, with revenue per trading day."""
     return analytics.weekend_vs_weekday(star_rows(spark, tables_dir, []))
 
 
 def store_rank_in_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank of stores by yearly revenue within their city."""
     return analytics.store_rank_in_city(star_rows(spark, tables_dir, ["city"]))
 
 
 def store_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per store and its running total over the store's sale days."""
     return analytics.store_running_revenue(fact(spark, tables_dir))
 
 
 def statewide_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statewide revenue with its trailing seven-day average."""
     return analytics.statewide_moving_average(fact(spark, tables_dir))
 
 
 def category_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category name and year with year-over-year growth."""
     return analytics.category_yoy_growth(star_rows(spark, tables_dir, ["category"]))
 
 
 def sales_rollup_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and revenue rolled up from month to quarter, year and total."""
     return analytics.sales_rollup_calendar(star_rows(spark, tables_dir, []))
 
 
 def category_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category name and year with one column per month."""
     return analytics.category_month_pivot(star_rows(spark, tables_dir, ["category"]))
 
 
 def markup_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, min and max retail markup over state cost per category code and year."""
     return analytics.markup_by_category(typed_sales(spark, tables_dir))
 
 
 def bottle_size_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, bottles, litres, revenue and revenue share per bottle size and year."""
     return analytics.bottle_size_mix(typed_sales(spark, tables_dir))
 
 
 def signed_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross sales, returns and net revenue per month, signs restored."""
     return analytics.signed_revenue_by_month(typed_sales(spark, tables_dir))
 
 
