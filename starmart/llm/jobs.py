@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import line_dedup, mixing, pieces, simhash, toxicity
+from starmart.llm import line_dedup, mixing, neighbours, pieces, quality, simhash, toxicity, vector_dedup, warc
+from starmart.sources.sinks import state_root
 from starmart.sources.tables import read_table
 
-#: Documents that score this much are toxic.
+#: Documents that score this much are toxic, or good.
 TOXIC = 0.7
+GOOD = 0.3
 
 
 def piece_model() -> str:
@@ -68,3 +71,41 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with weights 1, 2 and 3 in turn takes."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, F.col("vec_id") % 50 == 0)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates and the group it belongs to."""
+    return vector_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality; the labels of held-out documents have no vote."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    voters = quality.learn(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), voters).alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD).cast("int")
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from web archives that are written, made seekable and indexed first.
+
+    The archives lie in a new folder of the shared state folder.
+    """
+    folder = f"{state_root(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, tables_dir, "pages"), f"{folder}/streams")
+    pages = warc.read_pages(warc.normalise(spark, f"{folder}/streams", folder))
+    return pages.select(
+        warc.page_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"),
+    )
