@@ -20,6 +20,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,7 +206,8 @@ def decode(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         spelling = _spelling(model)
-        return pa.array([spelling.text(x.values.to_pylist()) for x in lists], type=pa.string())
+        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy()).tolist()
+        return pa.array([spelling.text(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], type=pa.string())
 
     return texts(F.coalesce(F.array_compact(ids), F.array().cast("array<int>")))
 
