@@ -26,7 +26,8 @@ SKETCH_BITS = 10
 
 def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
     """Lines that can be boilerplate: ``line`` (hash), ``site``, ``doc``, ``content`` (the text's hash), ``at``."""
-    line = F.regexp_replace(F.col("raw"), r"^\s+|\s+$", "")
+    line = F.btrim("raw", F.lit(" \t\r"))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     return (
         docs.select(
             F.col(doc_id).alias("doc"),
@@ -34,7 +35,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
             F.xxhash64(text).alias("content"),
             F.posexplode(F.split(text, "\n")).alias("at", "raw"),
         )
-        .filter(F.size(F.split(line, r"\s+", WORDS)) == WORDS)
+        .filter(spaces >= WORDS - 1)
         .select("doc", "site", "content", "at", F.xxhash64(line).alias("line"))
     )
 

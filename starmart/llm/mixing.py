@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.sinks import ensure_checkpoint_dir
+
 #: A source is taken this often at most.
 EPOCHS = 3
 #: Ranges of the random order that are sorted and summed on their own.
@@ -22,9 +25,12 @@ RANGES = 1024
 
 def words(text: Column) -> Column:
     """Number of words, separated by ASCII white space; 0 for NULL."""
-    spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
-    count = F.length(spaced) - F.length(F.translate(spaced, " ", "")) + F.when(spaced == "", 0).otherwise(1)
-    return F.coalesce(count, F.lit(0)).cast("long")
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(t.as_py().encode().split()) for t in texts], type=pa.int64())
+
+    return count(F.coalesce(text, F.lit("")))
 
 
 def cyclic_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -106,14 +112,16 @@ def mix(
     rows with a NULL source are a source. Rows that repeat both id and text share their place in
     the order, so at the cut each of them counts the same part.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     rows = _measured(docs, doc_id, text, source)
+    narrow = rows.select("_source", F.col(source).cast("string").alias("source"), "_size", "_draw").checkpoint()
     sizes = (
-        rows.groupBy("_source", F.col(source).cast("string").alias("source"))
+        narrow.groupBy("_source", "source")
         .agg(F.sum("_size").alias("source_size"))
         .transform(weigh)
     )
     whole = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
-    budgets = targets(sizes, epochs).select(
+    budgets = targets(sizes.checkpoint(), epochs).select(
         "_source",
         F.col("source_size").alias("_source_size"),
         F.col("target").alias("_target"),
@@ -122,7 +130,7 @@ def mix(
     )
     part = F.when(F.col("_draw") < F.col("_cut"), F.col("_size")).when(F.col("_draw") == F.col("_cut"), F.col("_part"))
     taken = F.col("_whole") * F.col("_size") + F.coalesce(part, F.lit(0))
-    mixed = rows.join(_cuts(rows, budgets), "_source").withColumns(
+    mixed = rows.join(_cuts(narrow, budgets), "_source").withColumns(
         {
             "size": F.col("_size"),
             "source_size": F.col("_source_size"),

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words and pairs of pieces that a worker keeps before it starts afresh; a matter of speed only.
-KEPT_WORDS = 500_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 400_000
+KEPT_PAIRS = 600_000
+#: Texts whose ids are gathered at a time.
+ROWS = 1000
 
 
 def read_model(path: str) -> bytes:
@@ -176,6 +178,20 @@ def _spelling(model: bytes) -> Spelling:
     return Spelling(model)
 
 
+def _encoded(texts: pa.Array, model: bytes) -> pa.ListArray:
+    encoder = _encoder(model)
+    found = [encoder.text(t.as_py()) for t in texts]
+    ends = itertools.accumulate((len(x) // 4 for x in found), initial=0)
+    offsets = np.fromiter(ends, dtype=np.int32, count=len(found) + 1)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+
+def _decoded(lists: pa.ListArray, model: bytes) -> pa.Array:
+    spelling = _spelling(model)
+    ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy()).tolist()
+    return pa.array([spelling.text(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], type=pa.string())
+
+
 def encode(text: Column, model_file: str) -> Column:
     """Ids of a text column as ``array<int>``, without begin or end ids.
 
@@ -187,11 +203,7 @@ def encode(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        found = [encoder.text(t.as_py()) for t in texts]
-        ends = itertools.accumulate((len(x) // 4 for x in found), initial=0)
-        offsets = np.fromiter(ends, dtype=np.int32, count=len(found) + 1)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+        return _encoded(texts, model)
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -205,14 +217,24 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        spelling = _spelling(model)
-        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy()).tolist()
-        return pa.array([spelling.text(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], type=pa.string())
+        return _decoded(lists, model)
 
     return texts(F.coalesce(F.array_compact(ids), F.array().cast("array<int>")))
 
 
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` and ``decoded``; columns of those names are replaced."""
-    coded = docs.withColumn("token_ids", encode(F.col(text), model_file))
-    return coded.withColumn("decoded", decode(F.col("token_ids"), model_file))
+    """``docs`` with ``token_ids`` and ``decoded``, the text of these ids; columns of those names are replaced.
+
+    Both come from one pass through Python, by the rules of ``encode`` and ``decode``.
+    """
+    model = read_model(model_file)
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        parts = [texts.slice(at, ROWS) for at in range(0, len(texts), ROWS)]
+        ids = [_encoded(part, model) for part in parts]
+        arrays = [pa.StructArray.from_arrays([x, _decoded(x, model)], names=["ids", "text"]) for x in ids]
+        return pa.concat_arrays(arrays)
+
+    both = docs.withColumn("_coded", coded(F.coalesce(F.col(text), F.lit(""))))
+    return both.withColumns({"token_ids": F.col("_coded.ids"), "decoded": F.col("_coded.text")}).drop("_coded")
