@@ -34,6 +34,8 @@ ENTRY_RATIO = 1.02
 ENTRIES = 4
 #: A query reads lists whose centroid is at most this much farther than the nearest.
 SEARCH_RATIO = 1.12
+#: The nearest lists, however far the next ones are, are always read.
+LEAST_LISTS = 8
 GRAPH_DEGREE = 16
 BLOCK = 4096
 
@@ -50,7 +52,7 @@ class CentroidGraph:
     links: np.ndarray
 
     def nearest(self, vector: np.ndarray, ratio: float) -> list[int]:
-        """Lists whose centroid is at most ``ratio`` times as far as the nearest one found."""
+        """Lists whose centroid is at most ``ratio`` times as far as the nearest one found, ``LEAST_LISTS`` at least."""
         seen = {0: float(np.linalg.norm(self.centroids[0] - vector))}
         ahead, least, walked = [(seen[0], 0)], seen[0], 0
         while ahead and (walked < WALK or ahead[0][0] <= ratio * least):
@@ -61,7 +63,8 @@ class CentroidGraph:
                 seen[i] = far
                 least = min(least, far)
                 heapq.heappush(ahead, (far, i))
-        return [i for i, far in seen.items() if far <= ratio * least]
+        limit = max(ratio * least, sorted(seen.values())[: LEAST_LISTS][-1])
+        return [i for i, far in seen.items() if far <= limit]
 
 
 def _distances(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
