@@ -3,11 +3,15 @@
 The input folder holds ``liquor_sales.parquet`` (the staged text extract),
 ``sales_drop_files.parquet`` (raw CSV deliveries, one row per file) and
 ``declared_columns.parquet`` (catalog declarations of the star tables). Jobs
-that publish tables write under ``<spark.sql.warehouse.dir>/liquor_mart``.
+that publish tables write each run to a new folder below
+``<spark.sql.warehouse.dir>/liquor_mart``, so runs never disturb one another.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics, build, star
@@ -18,13 +22,25 @@ from starmart.sources.staged import sales_typed as type_sales_frame
 from starmart.sources.tables import read_table
 
 
-def publish_base(spark: SparkSession) -> str:
-    """Directory the star tables are published under."""
-    return f"{warehouse_root(spark)}/{DATABASE}"
+#: Held from registering the shared table names until what is read through them is resolved.
+CATALOG = threading.RLock()
+
+
+def new_base(spark: SparkSession) -> str:
+    """A new directory for one run's star tables."""
+    return f"{warehouse_root(spark)}/{DATABASE}/{uuid.uuid4().hex}"
+
+
+def publish_catalog(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """Build the star under ``base`` and register its tables with their declared comments."""
+    build.publish_star(typed_sales(spark, tables_dir), base)
+    declared = read_table(spark, tables_dir, "declared_columns")
+    with CATALOG:
+        return catalog.register_star(spark, base, declared)
 
 
 def typed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return type_sales_frame(read_table(spark, tables_dir, "liquor_sales", spread_rows=True))
+    return type_sales_frame(read_table(spark, tables_dir, "liquor_sales"))
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,29 +107,28 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the staged extract and publish the eight star tables; returns the row-count audit."""
-    return build.publish_star(typed_sales(spark, tables_dir), publish_base(spark))
+    return build.publish_star(typed_sales(spark, tables_dir), new_base(spark))
 
 
 def star_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the star, then report its tables' columns and types as data."""
-    star_build(spark, tables_dir)
-    return build.star_schema_report(spark, publish_base(spark))
+    """The star tables' columns and types as data, without building them."""
+    return build.star_schema_report(typed_sales(spark, tables_dir))
 
 
 def catalog_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star and register its tables in database liquor_mart with declared comments."""
-    star_build(spark, tables_dir)
-    declared = read_table(spark, tables_dir, "declared_columns")
-    return catalog.register_star(spark, publish_base(spark), declared)
+    return publish_catalog(spark, tables_dir, new_base(spark))
 
 
 def orders_row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the star, compute statistics of liquor_mart.orders and write its row count as text."""
     from starmart.sources.sinks import write_text_line
 
-    catalog_publish(spark, tables_dir)
-    n = catalog.catalog_row_count(spark, "orders", DATABASE)
-    write_text_line(spark, str(n), f"{publish_base(spark)}/row_count.txt")
+    base = new_base(spark)
+    with CATALOG:
+        publish_catalog(spark, tables_dir, base)
+        n = catalog.catalog_row_count(spark, "orders", DATABASE)
+    write_text_line(spark, str(n), f"{base}/row_count.txt")
     return spark.createDataFrame(
         [(DATABASE, "orders", n)], "database_name string, table_name string, row_count bigint"
     )
@@ -121,15 +136,15 @@ def orders_row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared catalog columns versus the columns the build produces."""
-    published = catalog_publish(spark, tables_dir)
     declared = read_table(spark, tables_dir, "declared_columns")
-    return catalog.schema_check(declared, published)
+    return catalog.schema_check(declared, star_schema_report(spark, tables_dir))
 
 
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star, then reconcile the written orders directory with the staged lines per date."""
-    star_build(spark, tables_dir)
-    orders = spark.read.parquet(build.table_path(publish_base(spark), "orders"))
+    base = new_base(spark)
+    build.publish_star(typed_sales(spark, tables_dir), base)
+    orders = spark.read.parquet(build.table_path(base, "orders"))
     return build.fact_reconciliation(typed_sales(spark, tables_dir), orders)
 
 
@@ -140,8 +155,9 @@ def revenue_by_quarter_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 def revenue_by_quarter_category_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same report as SQL over the tables registered in liquor_mart."""
-    catalog_publish(spark, tables_dir)
-    return spark.sql(analytics.REVENUE_BY_QUARTER_CATEGORY_CATALOG_SQL)
+    with CATALOG:
+        catalog_publish(spark, tables_dir)
+        return spark.sql(analytics.REVENUE_BY_QUARTER_CATEGORY_CATALOG_SQL)
 
 
 # ---- analyst reports ------------------------------------------------------------------
@@ -224,9 +240,7 @@ def signed_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- raw CSV deliveries --------------------------------------------------------------
 
 def _drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from starmart.sources.csv_bodies import spread_files
-
-    return spread_files(read_table(spark, tables_dir, "sales_drop_files"))
+    return read_table(spark, tables_dir, "sales_drop_files")
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,9 +288,9 @@ def star_build_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- data-quality reports ------------------------------------------------------------
 
-def _staged(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
-    """The raw staged extract; ``spread_rows`` spreads an unsplit input before CPU-heavy work."""
-    return read_table(spark, tables_dir, "liquor_sales", spread_rows=spread_rows)
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw staged extract."""
+    return read_table(spark, tables_dir, "liquor_sales")
 
 
 def bad_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,21 +311,21 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines delivered more than once."""
     from starmart.plans import quality
 
-    return quality.duplicate_lines(_staged(spark, tables_dir, spread_rows=False))
+    return quality.duplicate_lines(_staged(spark, tables_dir))
 
 
 def invoice_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice numbers reused on lines with different content."""
     from starmart.plans import quality
 
-    return quality.invoice_conflicts(_staged(spark, tables_dir, spread_rows=False))
+    return quality.invoice_conflicts(_staged(spark, tables_dir))
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery lateness per staged source file."""
     from starmart.plans import quality
 
-    return quality.late_lines(_staged(spark, tables_dir, spread_rows=False))
+    return quality.late_lines(_staged(spark, tables_dir))
 
 
 def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,10 +520,6 @@ def category_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the CSV deliveries one at a time to a date-partitioned star; per-date summary."""
     from starmart.plans import incremental
-    from starmart.sources.sinks import source_key
-    from starmart.sources.tables import table_path
 
     files = read_table(spark, tables_dir, "sales_drop_files")
-    key = source_key(table_path(tables_dir, "sales_drop_files"))
-    base = f"{warehouse_root(spark)}/{DATABASE}_daily/{key}"
-    return incremental.daily_load(files, base)
+    return incremental.daily_load(files, f"{warehouse_root(spark)}/{DATABASE}_daily/{uuid.uuid4().hex}")

@@ -51,7 +51,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, out: str) -> DataFr
 
 
 def stratified_sample(df: DataFrame, rate: float, seed: int, hash_cols: list[str] | None = None) -> DataFrame:
-    """Bernoulli sample at ``rate`` where each row's draw is a hash of its values and ``seed``.
+    """Bernoulli sample at ``rate`` where each row's draw is a hash of its values, its copy number and ``seed``.
 
     Every stratum (any grouping of the rows) is sampled at the same rate, so each
     is represented in proportion. The draw depends only on the row's content and
@@ -59,6 +59,8 @@ def stratified_sample(df: DataFrame, rate: float, seed: int, hash_cols: list[str
     on any cluster.
     """
     cols = hash_cols or df.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy"))
     u = (F.abs(h % F.lit(1_000_000_007)).cast("double")) / F.lit(1_000_000_007.0)
-    return df.filter(u < F.lit(rate))
+    return copies.filter(u < F.lit(rate)).select(*df.columns)

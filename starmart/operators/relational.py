@@ -1,17 +1,21 @@
 """Reusable relational building blocks.
 
-All are compositions of built-in DataFrame operators. Grouped reductions use
-``min(struct(...))`` rather than a sorted window: it is a hash aggregate with a
-map-side partial step, so a hot key (one store with a large share of all rows)
-is collapsed before the shuffle instead of landing whole in one task.
+All are compositions of built-in DataFrame operators. Grouped reductions take the
+distinct tuples first and ``min(struct(...))`` of these: a hot key (one store with a
+large share of all rows) is collapsed before the shuffle, and only the distinct
+tuples are sorted.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.sinks import ensure_checkpoint_dir
+
+#: Largest table that joins send to every executor, as text.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def project(df: DataFrame, cols: list[str]) -> DataFrame:
     """Keep the listed columns in the listed order."""
@@ -60,7 +64,8 @@ def first_by_key(
     best = F.min(
         F.struct(nulls_last_key(payload).alias("k"), F.struct(*[F.col(c) for c in payload]).alias("row"))
     ).alias("_best")
-    out = src.groupBy(*keys).agg(best)
+    # distinct tuples first: that is a hash aggregate, so only the few that remain are sorted
+    out = src.select(*keys, *[c for c in payload if c not in keys]).distinct().groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.row.{c}").alias(c) for c in payload])
 
 
@@ -96,15 +101,14 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a measured row count proves it small.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its measured size proves it small.
 
-    The frame is persisted (recomputable from lineage if an executor is lost)
-    and counted; above ``max_rows`` it is returned unchanged, so the join falls
-    back to a shuffle join with adaptive skew handling.
+    The frame is written to the checkpoint folder and measured there, so it holds the
+    input as it is now. Above ``max_bytes`` the join falls back to a shuffle join with
+    adaptive skew handling.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

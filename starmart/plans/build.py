@@ -6,9 +6,8 @@ Laws the build keeps:
   tables are derived from it.
 * All eight schemas are checked before the first write; a wrong schema fails
   the build without touching any published directory.
-* Each table replaces its directory with an overwrite write, which the output
-  committer makes visible only when complete; rerunning after a stop at any
-  point rewrites the same eight directories.
+* Each table replaces its directory. Readers can meet an empty directory while it
+  is replaced, so a build that others read from should go to a new ``base``.
 * Row counts come from observing the writes themselves.
 """
 
@@ -108,10 +107,10 @@ def schema_rows(tables: dict[str, T.StructType]) -> list[tuple[str, int, str, st
     return rows
 
 
-def star_schema_report(spark: SparkSession, base: str) -> DataFrame:
-    """Columns and types of the eight published tables as data, in table order."""
-    schemas = {name: df.schema for name, df in read_star(spark, base).items()}
-    return spark.createDataFrame(schema_rows(schemas), SCHEMA_REPORT_SCHEMA)
+def star_schema_report(typed: DataFrame) -> DataFrame:
+    """Columns and types of the eight tables as data, in table order; nothing is written."""
+    schemas = {name: df.schema for name, df in star_tables(typed).items()}
+    return typed.sparkSession.createDataFrame(schema_rows(schemas), SCHEMA_REPORT_SCHEMA)
 
 
 def fact_reconciliation(staged_typed: DataFrame, published_orders: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.sinks import ensure_checkpoint_dir
 from starmart.functions.calendar import week_start
 from starmart.functions.parsing import parse_decimal
 from starmart.operators.graph import connected_components
@@ -146,7 +147,8 @@ def daily_sales_forecast(fact: DataFrame, holdout_days: int = 92) -> DataFrame:
     ``CALIBRATION_GRID`` with the lowest WAPE on those days is chosen, and the
     final model, refitted on all training days, is scaled by it.
     """
-    series = daily_revenue_series(fact).cache()
+    ensure_checkpoint_dir(fact.sparkSession)
+    series = daily_revenue_series(fact).checkpoint()
     last = series.agg(F.max("date")).first()[0]
     spark = fact.sparkSession
     q_start = F.make_date(F.lit(last.year), F.lit(((last.month - 1) // 3) * 3 + 1), F.lit(1))

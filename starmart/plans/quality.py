@@ -62,10 +62,6 @@ def null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-# Largest candidate-key set broadcast into the exact pass of the duplicate reports.
-CANDIDATE_BROADCAST_ROWS = 5_000_000
-
-
 def _row_hash() -> F.Column:
     """64-bit hash of the 24 sale fields as text (NULL-aware); equal lines hash equally."""
     return F.xxhash64(*[F.col(c) for c in SALES_COLUMNS])
@@ -81,7 +77,7 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     """
     hashed = raw.withColumn("_h", _row_hash())
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(sized_broadcast(repeated, CANDIDATE_BROADCAST_ROWS), "_h", "left_semi")
+    candidates = hashed.join(sized_broadcast(repeated), "_h", "left_semi")
     return (
         candidates.groupBy(*SALES_COLUMNS)
         .agg(
@@ -107,7 +103,7 @@ def invoice_conflicts(raw: DataFrame) -> DataFrame:
         numbered.groupBy("invoice_number").agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > 1).select("invoice_number")
     )
-    candidates = numbered.join(sized_broadcast(shared, CANDIDATE_BROADCAST_ROWS), "invoice_number", "left_semi")
+    candidates = numbered.join(sized_broadcast(shared), "invoice_number", "left_semi")
     variants = candidates.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         variants.groupBy("invoice_number")

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_columns
-from starmart.operators.relational import distinct_rows, first_by_key, sized_broadcast
+from starmart.operators.relational import BROADCAST_BYTES, distinct_rows, first_by_key, sized_broadcast
 from starmart.schema import STAR_COLUMNS
 from starmart.sources.staged import SALES_TYPED_CTE
 
-# Largest dimension (in rows) that a star join broadcasts; larger ones are shuffle-joined.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def dim_store(sales: DataFrame) -> DataFrame:
@@ -131,7 +129,7 @@ def star_join(
     fact: DataFrame,
     dims: dict[str, DataFrame],
     attach: list[str] | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Attach dimension attributes to every fact row without multiplying rows.
 
@@ -140,13 +138,13 @@ def star_join(
     all given); calendar attributes are derived from the fact's date, which gives
     exactly what a join to the calendar dimension gives. NULL keys match nothing,
     and unmatched fact rows stay with NULL attributes. Each reduced dimension is
-    broadcast only when its measured row count is at most ``broadcast_max_rows``.
+    broadcast only when it measures at most ``broadcast_bytes``.
     """
     attach = list(dims) if attach is None else attach
 
     def reduce_and_size(name: str) -> DataFrame:
         reduced = unique_dimension(dims[name], name).withColumnRenamed(JOIN_EDGES[name][1], "_dim_key")
-        return sized_broadcast(reduced, broadcast_max_rows)
+        return sized_broadcast(reduced, broadcast_bytes)
 
     # The dimensions are measured concurrently; each is a small aggregate.
     with ThreadPoolExecutor(max_workers=max(1, len(attach))) as pool:
@@ -174,15 +172,15 @@ _MAX_ATTRS = max(len(attrs) for _, _, attrs in JOIN_EDGES.values())
 
 
 def unique_dimensions(
-    sales: DataFrame, names: list[str], broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    sales: DataFrame, names: list[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> dict[str, DataFrame]:
     """All requested dimensions of ``sales``, each unique by key, from one pass over the lines.
 
     Every line is exploded into one slot per dimension (kind, int key, text key,
     attributes) and one grouped ``min(struct)`` keeps, per key, the smallest
     attribute tuple (NULLs last). Partial aggregation collapses the slots before
-    the shuffle, so the result is as small as the dimensions. It is persisted,
-    counted once, and broadcast when that count is at most ``broadcast_max_rows``.
+    the shuffle, so the result is as small as the dimensions. It is written and
+    measured once, and broadcast when it has at most ``broadcast_bytes``.
     """
     slots = []
     for name in names:
@@ -199,7 +197,7 @@ def unique_dimensions(
     lines = sales.select(F.explode(F.array(*slots)).alias("s")).select("s.*")
     lines = lines.filter(F.col("int_key").isNotNull() | F.col("text_key").isNotNull())
     best = first_by_key(lines, ["kind", "int_key", "text_key"], attr_cols)
-    best = sized_broadcast(best, broadcast_max_rows)
+    best = sized_broadcast(best, broadcast_bytes)
     out = {}
     for name in names:
         _, key, attrs = JOIN_EDGES[name]
@@ -211,7 +209,7 @@ def unique_dimensions(
 
 
 def star_view(
-    sales: DataFrame, attach: list[str] | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    sales: DataFrame, attach: list[str] | None = None, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Fact rows of one typed sales frame with the chosen dimensions' attributes attached.
 
@@ -222,7 +220,7 @@ def star_view(
     fact = fact_orders(sales)
     out = fact
     if attach:
-        reduced = unique_dimensions(sales, attach, broadcast_max_rows)
+        reduced = unique_dimensions(sales, attach, broadcast_bytes)
         for name in attach:
             dim = reduced[name]
             out = out.join(dim, out[JOIN_EDGES[name][0]] == dim["_dim_key"], "left").drop("_dim_key")

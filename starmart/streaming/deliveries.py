@@ -64,7 +64,7 @@ def _effective_daily(contributions: DataFrame) -> DataFrame:
     """Per sale date totals over the contributions of each stem's highest revision."""
     w = Window.partitionBy("file_stem")
     best = contributions.withColumn("_max", F.max("revision").over(w)).filter(F.col("revision") == F.col("_max"))
-    return best.groupBy("date").agg(
+    return best.filter(F.col("lines") > 0).groupBy("date").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("bottles").cast("bigint").alias("bottles"),
         F.sum("revenue").alias("revenue"),
@@ -82,9 +82,19 @@ def stream_daily_revenue(
     contributed, and replaces the published per-date table. State grows with
     files x sale dates, not with lines.
     """
-    recs = csv_scan(delivery_stream(spark, landing_dir, max_files_per_trigger), keep=["revision"])
-    contributions = recs.groupBy(file_stem("file_name").alias("file_stem"), "file_name", "revision", "date").agg(
-        F.count(F.lit(1)).alias("lines"),
+    files = delivery_stream(spark, landing_dir, max_files_per_trigger)
+    recs = csv_scan(files, keep=["revision"]).select(
+        "file_name", "revision", "date", "bottles_sold", "sale", F.lit(1).alias("line")
+    )
+    # a file counts as a revision even if it holds no records
+    arrived = files.select(
+        "file_name", "revision", F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("int").alias("bottles_sold"), F.lit(None).cast("double").alias("sale"), F.lit(0).alias("line"),
+    )
+    contributions = recs.unionByName(arrived).groupBy(
+        file_stem("file_name").alias("file_stem"), "file_name", "revision", "date"
+    ).agg(
+        F.sum("line").cast("bigint").alias("lines"),
         F.sum("bottles_sold").cast("bigint").alias("bottles"),
         F.sum("sale").alias("revenue"),
     )
@@ -109,7 +119,6 @@ def stream_new_stores(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    broadcast_max_rows: int = 5_000_000,
 ) -> DataFrame:
     """Store numbers in deliveries that are absent from ``known_stores`` (column store_number).
 
@@ -117,7 +126,7 @@ def stream_new_stores(
     per new store, the earliest (received_at, file_name) and the running line
     count. The known-store set is broadcast only when its measured size allows.
     """
-    known = sized_broadcast(known_stores.select("store_number").distinct(), broadcast_max_rows)
+    known = sized_broadcast(known_stores.select("store_number").distinct())
     recs = csv_scan(delivery_stream(spark, landing_dir, max_files_per_trigger), keep=["received_at"])
     fresh = recs.filter(F.col("store_number").isNotNull()).join(known, "store_number", "left_anti")
     per_store = fresh.groupBy("store_number").agg(
@@ -234,4 +243,8 @@ def drop_stream_ingest(
         batch.unpersist()
 
     _run(delivery_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(ingest), checkpoint_dir)
-    return _read_or_empty(spark, facts_dir, INGEST_SCHEMA).drop("file_stem")
+    # a restatement without records leaves no partition of its own; what it replaces is no longer read
+    applied = _read_or_empty(spark, applied_dir, APPLIED_SCHEMA).select("file_name", "file_stem", "revision").distinct()
+    latest = applied.groupBy("file_stem").agg(F.max("revision").alias("revision"))
+    valid = applied.join(latest, ["file_stem", "revision"], "left_semi").select("file_name")
+    return _read_or_empty(spark, facts_dir, INGEST_SCHEMA).drop("file_stem").join(valid, "file_name", "left_semi")

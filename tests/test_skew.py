@@ -32,7 +32,7 @@ def skewed(spark):
 
 def test_shuffle_join_path_equals_broadcast_path(skewed):
     broadcast = star.star_view(skewed)
-    shuffled = star.star_view(skewed, broadcast_max_rows=0)
+    shuffled = star.star_view(skewed, broadcast_bytes=0)
     assert canon(broadcast.collect()) == canon(shuffled.collect())
     assert shuffled.count() == skewed.count()
 

@@ -84,9 +84,7 @@ def test_schema_gate_blocks_writes(spark, edge_sales):
 
 
 def test_schema_report(spark, edge_sales):
-    base = tempfile.mkdtemp(prefix="star-")
-    build.publish_star(edge_sales, base)
-    rows = build.star_schema_report(spark, base).collect()
+    rows = build.star_schema_report(edge_sales).collect()
     assert len(rows) == 32
     assert [r.table_name for r in rows][:4] == ["store"] * 4
     orders = [(r.column_name, r.data_type) for r in rows if r.table_name == "orders"]
@@ -114,8 +112,8 @@ def test_catalog_publish_checks_and_sql(spark, tables_dir, scratch):
     n_sales = spark.read.parquet(os.path.join(tables_dir, "liquor_sales.parquet")).count()
     count_row = jobs.orders_row_count_check(spark, tables_dir).first()
     assert count_row.row_count == n_sales
-    text = spark.read.text(f"{jobs.publish_base(spark)}/row_count.txt").collect()
-    assert [r.value for r in text] == [str(n_sales)]
+    text = spark.read.text(f"{os.path.dirname(jobs.new_base(spark))}/*/row_count.txt").collect()
+    assert {r.value for r in text} == {str(n_sales)}
     sql_rows = spark.sql(analytics.REVENUE_BY_QUARTER_CATEGORY_CATALOG_SQL).collect()
     df_rows = jobs.revenue_by_quarter_category(spark, tables_dir).collect()
     assert canon(sql_rows) == canon(df_rows)
