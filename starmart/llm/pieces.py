@@ -15,6 +15,7 @@ from __future__ import annotations
 import codecs
 import itertools
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -24,13 +25,14 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Words and pairs of pieces that a worker keeps before it starts afresh; a matter of speed only.
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 600_000
+KEPT_WORDS = 150_000
+KEPT_PAIRS = 250_000
 #: Texts whose ids are gathered at a time.
-ROWS = 1000
+ROWS = 500
 
 
 def read_model(path: str) -> bytes:
@@ -228,13 +230,17 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
     Both come from one pass through Python, by the rules of ``encode`` and ``decode``.
     """
     model = read_model(model_file)
-
-    @F.arrow_udf("struct<ids:array<int>,text:string>")
-    def coded(texts: pa.Array) -> pa.Array:
-        parts = [texts.slice(at, ROWS) for at in range(0, len(texts), ROWS)]
-        ids = [_encoded(part, model) for part in parts]
-        arrays = [pa.StructArray.from_arrays([x, _decoded(x, model)], names=["ids", "text"]) for x in ids]
-        return pa.concat_arrays(arrays)
-
-    both = docs.withColumn("_coded", coded(F.coalesce(F.col(text), F.lit(""))))
-    return both.withColumns({"token_ids": F.col("_coded.ids"), "decoded": F.col("_coded.text")}).drop("_coded")
+    rest = docs.select(*[c for c in docs.columns if c not in ("token_ids", "decoded")])
+    kinds = {"token_ids": T.ArrayType(T.IntegerType()), "decoded": T.StringType()}
+    schema = T.StructType([*rest.schema.fields, *(T.StructField(name, kind) for name, kind in kinds.items())])
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids = _encoded(part.column(part.num_columns - 1), model)
+                columns = [*part.columns[:-1], ids, _decoded(ids, model)]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    told = docs.select(*[F.col(c) for c in rest.columns], F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    return told.mapInArrow(code, schema)
