@@ -38,8 +38,8 @@ SEARCH_RATIO = 1.12
 LEAST_LISTS = 8
 GRAPH_DEGREE = 16
 BLOCK = 4096
-
-
+#: Neighbours that a task keeps before it combines them.
+KEPT_ROWS = 400_000
 #: Centroids that a walk looks at before it may end.
 WALK = 32
 
@@ -118,26 +118,49 @@ def _placed(rows: DataFrame, graph: CentroidGraph, search: bool) -> DataFrame:
     return rows.mapInArrow(place, "list int, ids array<long>, vectors binary")
 
 
+def _nearest_found(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best of each query among ``(query, id, score)`` arrays, ties to the smaller id; an id counts once."""
+    asked, ids, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, asked))
+    asked, ids, score = asked[order], ids[order], score[order]
+    new = np.ones(len(asked), dtype=bool)
+    new[1:] = (asked[1:] != asked[:-1]) | (ids[1:] != ids[:-1])
+    asked, ids, score = asked[new], ids[new], score[new]
+    order = np.lexsort((ids, -score, asked))
+    asked, ids, score = asked[order], ids[order], score[order]
+    first = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
+    return asked[first], ids[first], score[first]
+
+
 def _best(pairs: DataFrame, width: int, k: int) -> DataFrame:
-    """The ``k`` nearest of each query in each pair of blocks: ``query_id``, ``vec_id``, ``score``."""
+    """The ``k`` nearest of each query in a task's pairs of blocks: ``query_id``, ``vec_id``, ``score``.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                asked, ids = np.array(row["asked"]), np.array(row["ids"])
-                queries, vectors = unpack(row["queries"], width), unpack(row["vectors"], width)
-                near = queries @ vectors.T
-                near[asked[:, None] == ids] = -np.inf
-                limit = np.partition(near, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
-                i, j = np.nonzero((near >= limit[:, None] - 1e-9) & (near > -np.inf))
-                # summed in one way for every pair, so that equal vectors score alike
-                score = np.einsum("ij,ij->i", queries[i], vectors[j])
-                order = np.lexsort((ids[j], -score, i))
-                i, j, score = i[order], j[order], score[order]
-                first = np.arange(len(i)) - np.searchsorted(i, i) < k
-                found = asked[i[first]], ids[j[first]], score[first]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
+    A task combines what its pairs find, so what is shuffled grows with the queries and not with
+    the lists they read. Queries that are too many to be kept are passed on in parts.
+    """
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, rows = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            asked, ids = np.array(row["asked"]), np.array(row["ids"])
+            queries, vectors = unpack(row["queries"], width), unpack(row["vectors"], width)
+            near = queries @ vectors.T
+            near[asked[:, None] == ids] = -np.inf
+            limit = np.partition(near, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
+            i, j = np.nonzero((near >= limit[:, None] - 1e-9) & (near > -np.inf))
+            # summed in one way for every pair, so that equal vectors score alike
+            found.append((asked[i], ids[j], np.einsum("ij,ij->i", queries[i], vectors[j])))
+            rows += len(i)
+            if rows > KEPT_ROWS:
+                found = [_nearest_found(found, k)]
+                rows = len(found[0][0])
+                if rows > KEPT_ROWS // 2:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), names)
+                    found, rows = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _nearest_found(found, k))), names)
+
+    names = ["query_id", "vec_id", "score"]
     return pairs.mapInArrow(compare, "query_id long, vec_id long, score double")
 
 
