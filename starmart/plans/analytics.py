@@ -191,10 +191,16 @@ def category_yoy_growth(star: DataFrame) -> DataFrame:
 
 
 def sales_rollup_calendar(star: DataFrame) -> DataFrame:
-    """Lines and revenue at month, quarter, year and grand-total level in one result."""
-    rolled = star.rollup("year", "quarter", "month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        _sum_or_zero("sale_dollar").alias("revenue"),
+    """Lines and revenue at month, quarter, year and grand-total level in one result.
+
+    Lines are summed by month first, so only the months are expanded to the four levels.
+    """
+    months = star.groupBy("year", "quarter", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sale_dollar").alias("revenue")
+    )
+    rolled = months.rollup("year", "quarter", "month").agg(
+        F.sum("lines").alias("lines"),
+        _sum_or_zero("revenue").alias("revenue"),
         F.grouping_id().alias("_gid"),
     )
     level = (
