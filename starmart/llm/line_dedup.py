@@ -3,7 +3,8 @@
 A sketch of the sites is kept for each distinct line; sketches merge where lines meet, so a
 line on millions of pages takes no more room than any other. Only lines whose estimate is
 near the threshold are counted exactly. A line on ``SITES`` sites or more stays in the
-document with the smallest id that has it, and goes from all others.
+document with the smallest id that has it, and goes from all others. This holds for lines of
+any length and script.
 
 Lines are told apart by a 64-bit hash. Two rare lines that share one still add up to fewer
 sites than the threshold.
@@ -17,17 +18,14 @@ from pyspark.sql import functions as F
 from starmart.sources.sinks import ensure_checkpoint_dir
 
 SITES = 3
-#: Shorter lines, such as headings and single words, are left alone.
-WORDS = 5
 #: Estimates within this share of the threshold, and one site besides, are checked exactly.
 DOUBT = 0.1
 SKETCH_BITS = 10
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
-    """Lines that can be boilerplate: ``line`` (hash), ``site``, ``doc``, ``content`` (the text's hash), ``at``."""
+    """All lines but empty ones: ``line`` (hash), ``site``, ``doc``, ``content`` (the text's hash), ``at``."""
     line = F.btrim("raw", F.lit(" \t\r"))
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     return (
         docs.select(
             F.col(doc_id).alias("doc"),
@@ -35,7 +33,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
             F.xxhash64(text).alias("content"),
             F.posexplode(F.split(text, "\n")).alias("at", "raw"),
         )
-        .filter(spaces >= WORDS - 1)
+        .filter(line != "")
         .select("doc", "site", "content", "at", F.xxhash64(line).alias("line"))
     )
 

@@ -85,6 +85,14 @@ def test_shared_lines_stay_once(spark):
     assert line_dedup.remove_shared_lines(frame.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_lines_are_shared_too(spark):
+    notices = ["All rights reserved.", "Menu", "版权所有。未经许可不得转载。", "Home\tNews\tAbout\tHelp\tContact"]
+    texts = ["\n".join([f"own text {i}", "", *notices, " \t"]) for i in range(4)]
+    got = {r.doc_id: r for r in line_dedup.remove_shared_lines(docs_frame(spark, texts)).collect()}
+    assert got[0].text == texts[0]
+    assert all(got[i].text == f"own text {i}\n\n \t" and got[i].removed_lines == len(notices) for i in range(1, 4))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     texts = [words(rng, rng.randint(1, 60)) for _ in range(300)] + [None, ""]
