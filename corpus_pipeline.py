@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that many sites share; each such line stays in one document."""
+    """Documents without the lines that two or more sites share; each such line stays in one document."""
     return line_dedup.remove_shared_lines(docs).select(*docs.columns)
 
 

@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without the lines that many sites share."""
+    """Every document's text without the lines that two or more sites share."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return line_dedup.remove_shared_lines(docs).select("doc_id", "removed_lines", "text")
 

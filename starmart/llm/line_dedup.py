@@ -1,13 +1,13 @@
-"""Removal of lines that many sites share, such as licence notes, menus and syndicated passages.
+"""Removal of lines that sites share, such as licence notes, menus and syndicated passages.
 
 A sketch of the sites is kept for each distinct line; sketches merge where lines meet, so a
 line on millions of pages takes no more room than any other. Only lines whose estimate is
 near the threshold are counted exactly. A line on ``SITES`` sites or more stays in the
 document with the smallest id that has it, and goes from all others. This holds for lines of
-any length and script.
+any length and script. A line that only one site repeats is that site's own and stays.
 
-Lines are told apart by a 64-bit hash. Two rare lines that share one still add up to fewer
-sites than the threshold.
+Lines are told apart by two 64-bit hashes, so that no two lines of different sites pass for
+one that both have.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from starmart.sources.sinks import ensure_checkpoint_dir
 
-SITES = 3
+SITES = 2
 #: Estimates within this share of the threshold, and one site besides, are checked exactly.
 DOUBT = 0.1
 SKETCH_BITS = 10
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
-    """All lines but empty ones: ``line`` (hash), ``site``, ``doc``, ``content`` (the text's hash), ``at``."""
+    """All lines but empty ones: ``line`` (hashes), ``site``, ``doc``, ``content`` (the text's hash), ``at``."""
     line = F.btrim("raw", F.lit(" \t\r"))
     return (
         docs.select(
@@ -34,7 +34,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
             F.posexplode(F.split(text, "\n")).alias("at", "raw"),
         )
         .filter(line != "")
-        .select("doc", "site", "content", "at", F.xxhash64(line).alias("line"))
+        .select("doc", "site", "content", "at", F.struct(F.xxhash64(line), F.xxhash64(F.lit(1), line)).alias("line"))
     )
 
 
@@ -47,8 +47,14 @@ def shared_lines(
     doubt = 1 + DOUBT * sites
     spread = (
         lines.groupBy("line")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("spread"), F.min("doc").alias("first"))
-        .filter(F.col("spread") >= sites - doubt)
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("spread"),
+            F.min("doc").alias("first"),
+            F.count(F.lit(1)).alias("times"),
+        )
+        # most lines occur once, and there is nothing to remove of them
+        .filter((F.col("spread") >= sites - doubt) & (F.col("times") > 1))
+        .drop("times")
         .checkpoint()
     )
     found = lines.join(spread, "line").checkpoint()

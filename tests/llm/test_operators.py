@@ -77,7 +77,7 @@ def test_shared_lines_stay_once(spark):
     texts = [f"own text {i} of this very page\n{shared}" for i in range(6)] + [local, local, None, "", "short\nshort"]
     texts[1] += f"\n{shared}"
     frame = docs_frame(spark, texts).withColumn("at", F.lit(1)).withColumn("line", F.lit(1))
-    got = {r.doc_id: r for r in line_dedup.remove_shared_lines(frame).collect()}
+    got = {r.doc_id: r for r in line_dedup.remove_shared_lines(frame, sites=3).collect()}
     assert len(got) == len(texts)
     assert got[0].text == texts[0] and got[8].text is None
     assert all(got[i].text == texts[i].split("\n")[0] for i in range(1, 6)) and got[1].removed_lines == 2
@@ -93,6 +93,13 @@ def test_short_and_unspaced_lines_are_shared_too(spark):
     assert all(got[i].text == f"own text {i}\n\n \t" and got[i].removed_lines == len(notices) for i in range(1, 4))
 
 
+def test_two_sites_share_a_line_and_one_does_not(spark):
+    both, own = "this passage stands on two sites", "this one is repeated by a single site"
+    texts = [f"{both}\n{own}", both, f"{both}\n{own}", both]
+    got = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(docs_frame(spark, texts, ("a", "b"))).collect()}
+    assert got == {0: texts[0], 1: "", 2: own, 3: ""}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     texts = [words(rng, rng.randint(1, 60)) for _ in range(300)] + [None, ""]
