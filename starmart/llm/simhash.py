@@ -128,6 +128,13 @@ def near_duplicates(
 
 
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that carry their group's smallest id; rows without an id stay too."""
-    groups = near_duplicates(docs, doc_id, text).filter(F.col("doc_id") != F.col("component_id"))
-    return docs.join(groups.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_anti")
+    """One row of each group of near-duplicates: that with the smallest id, or any if none has one.
+
+    Ids need not be unique: rows are told apart by their text as well, and of rows that repeat
+    both one stays.
+    """
+    # never NULL as a whole, and larger without an id than with any
+    key = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(text), F.xxhash64(F.lit(1), text))
+    keyed = docs.withColumn("_key", key)
+    firsts = near_duplicates(keyed, "_key", text).select(F.col("component_id").alias("_key")).distinct()
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

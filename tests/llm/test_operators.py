@@ -60,6 +60,16 @@ def test_simhash_groups_equal_all_pairs(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    one, two, three, four = (words(rng, 40) for _ in range(4))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three), (None, four), (3, None), (3, "")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert kept.columns == ["doc_id", "text"]
+    found = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, one), (2, two), (None, three), (None, four), (3, "")], key=str)
+
+
 def odd_texts(docs):
     return {r.doc_id: r.text for r in docs.collect()}
 
