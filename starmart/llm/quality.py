@@ -1,7 +1,7 @@
 """Text quality by the vote of the most similar labelled texts.
 
-Texts are compared by how they are written: which kinds of characters follow one another,
-and whether words repeat. These terms are weighted by their rarity among all documents and
+Texts are compared by their words, hashed to a fixed number of terms, and by how they are
+written: which kinds of characters follow one another, and whether words repeat. These terms are weighted by their rarity among all documents and
 brought to a few latent dimensions by a singular value decomposition of labelled texts. The
 labelled texts' vectors are sent to every task, where exact cosines with all of them, block
 by block, choose each document's nearest; their labels count by similarity.
@@ -9,6 +9,7 @@ by block, choose each document's nearest; their labels count by similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -35,23 +36,29 @@ _KIND[48:58] = 2
 _KIND[65:91] = 3
 _KIND[list(_MARKS)] = np.arange(5, 5 + len(_MARKS))
 _KINDS = 5 + len(_MARKS)
-#: Terms: two kinds in a row, a single kind, a word like the one before, and a new word.
-TERMS = _KINDS * _KINDS + _KINDS + 2
+#: For words, capitals are small letters and marks are white space.
+_PLAIN = bytes.maketrans(_MARKS, b" " * len(_MARKS))
+WORD_TERMS = 512
+#: Terms: two kinds in a row, a single kind, a word like the one before, a new word, and hashed words.
+TERMS = _KINDS * _KINDS + _KINDS + 2 + WORD_TERMS
 
 
 def terms(text: str) -> np.ndarray:
     """How often the text has each term; a run of one kind counts as one."""
-    kinds = _KIND[np.frombuffer(text.encode(), dtype=np.uint8)]
+    raw = text.encode()
+    kinds = _KIND[np.frombuffer(raw, dtype=np.uint8)]
     if not len(kinds):
         return np.zeros(TERMS)
     runs = kinds[np.append(True, kinds[1:] != kinds[:-1])]
     words = text.split()
     repeated = sum(map(eq, words, words[1:]))
+    hashes = np.fromiter(map(zlib.crc32, raw.lower().translate(_PLAIN).split()), dtype=np.int64)
     return np.concatenate(
         [
             np.bincount(runs[:-1] * _KINDS + runs[1:], minlength=_KINDS * _KINDS),
             np.bincount(runs, minlength=_KINDS),
             [repeated, len(set(words))],
+            np.bincount(hashes % WORD_TERMS, minlength=WORD_TERMS),
         ]
     )
 

@@ -160,6 +160,15 @@ def test_quality_votes_on_held_out_texts(spark):
     assert frame.select(quality.score(F.col("text"), alone).alias("s")).first().s == 0.5
 
 
+def test_quality_tells_texts_of_one_style_by_their_words(spark):
+    rng = random.Random(9)
+    good, poor = (["".join(rng.choices("abcdefgh", k=5)) for _ in range(30)] for _ in range(2))
+    frame = docs_frame(spark, [" ".join(rng.sample(good if i % 2 else poor, 20)) + "." for i in range(200)])
+    voters = quality.learn(frame, spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int"))
+    scored = frame.filter("doc_id >= 100").select("doc_id", quality.score(F.col("text"), voters).alias("s")).collect()
+    assert np.mean([(r.s >= 0.5) == (r.doc_id % 2 == 1) for r in scored]) >= 0.95
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(6)
