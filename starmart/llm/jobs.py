@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from starmart.llm import line_dedup, mixing, neighbours, pieces, quality, simhash, toxicity, vector_dedup, warc
+from pyspark.sql import types as T
+
+from starmart.llm import (
+    byte_pairs,
+    line_dedup,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    simhash,
+    toxicity,
+    vector_dedup,
+    warc,
+)
 from starmart.sources.sinks import state_root
 from starmart.sources.tables import read_table
 
@@ -34,6 +48,29 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def byte_pair_ranks() -> str:
+    """The rank file for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+@F.arrow_udf(T.StringType())
+def ids_digest(lists: pa.Array) -> pa.Array:
+    """SHA-256 of token ids as little-endian 32-bit numbers."""
+    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest() for ids in lists])
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's length in byte-level tokens, with digests of its ids and of the text they decode to."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = byte_pairs.encode_documents(docs, byte_pair_ranks())
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash and the group of near-duplicates it belongs to."""
     docs = read_table(spark, tables_dir, "documents")
