@@ -18,7 +18,7 @@ import base64
 import codecs
 import itertools
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +28,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.kept import Kept
+
 #: What is a word of its own to the byte-level vocabularies: contractions, letters, digits, marks, spaces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words and pairs of tokens that a worker keeps before it starts afresh; a matter of speed only.
@@ -76,20 +78,6 @@ def word_pattern(pattern: str = PATTERN) -> re.Pattern:
     return re.compile(pattern)
 
 
-class Kept(dict):
-    """Results of a function by its argument. Beyond ``most`` of them it starts afresh."""
-
-    def __init__(self, work: Callable, most: int):
-        super().__init__()
-        self.work, self.most = work, most
-
-    def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        found = self[key] = self.work(key)
-        return found
-
-
 class State(dict):
     """A set of open tokens: the parts of tokens that the last bytes may have begun.
 

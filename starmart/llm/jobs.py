@@ -16,6 +16,7 @@ from starmart.llm import (
     line_dedup,
     mixing,
     neighbours,
+    phrases,
     pieces,
     quality,
     simhash,
@@ -146,3 +147,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         warc.page_of(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))

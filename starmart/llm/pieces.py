@@ -15,7 +15,6 @@ from __future__ import annotations
 import codecs
 import itertools
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -25,7 +24,6 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Words and pairs of pieces that a worker keeps before it starts afresh; a matter of speed only.
@@ -227,20 +225,19 @@ def decode(ids: Column, model_file: str) -> Column:
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded``, the text of these ids; columns of those names are replaced.
 
-    Both come from one pass through Python, by the rules of ``encode`` and ``decode``.
+    Only the texts pass through Python. Both results come from one pass, by the rules of
+    ``encode`` and ``decode``. Repeated rows are encoded as often as they occur.
     """
     model = read_model(model_file)
-    rest = docs.select(*[c for c in docs.columns if c not in ("token_ids", "decoded")])
-    kinds = {"token_ids": T.ArrayType(T.IntegerType()), "decoded": T.StringType()}
-    schema = T.StructType([*rest.schema.fields, *(T.StructField(name, kind) for name, kind in kinds.items())])
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                part = batch.slice(at, ROWS)
-                ids = _encoded(part.column(part.num_columns - 1), model)
-                columns = [*part.columns[:-1], ids, _decoded(ids, model)]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-    told = docs.select(*[F.col(c) for c in rest.columns], F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    return told.mapInArrow(code, schema)
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def code(texts: pa.Array) -> pa.Array:
+        parts = []
+        for at in range(0, max(len(texts), 1), ROWS):
+            ids = _encoded(texts.slice(at, ROWS), model)
+            parts.append(pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["token_ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    kept = [docs[c] for c in docs.columns if c not in ("token_ids", "decoded")]
+    coded = docs.select(*kept, code(F.coalesce(docs[text], F.lit(""))).alias("_coded"))
+    return coded.select(*[c for c in coded.columns if c != "_coded"], "_coded.token_ids", "_coded.decoded")
