@@ -282,8 +282,7 @@ def star_build_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the star from the raw CSV deliveries (latest revision of each file)."""
     from starmart.plans import deliveries
 
-    base = f"{warehouse_root(spark)}/{DATABASE}_from_csv"
-    return deliveries.build_star_from_csv(_drop_files(spark, tables_dir), base)
+    return deliveries.build_star_from_csv(_drop_files(spark, tables_dir), new_base(spark))
 
 
 # ---- data-quality reports ------------------------------------------------------------
@@ -515,6 +514,57 @@ def category_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.category_imputation(typed_sales(spark, tables_dir))
 
 
+def weekly_store_item_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly demand forecast against the sales of December 2022, per store, item and week."""
+    from starmart.plans import models
+
+    return models.store_item_backtest(fact(spark, tables_dir), "2022-12-05")
+
+
+# ---- versions, assortment and ledger ---------------------------------------------------
+
+def versioned_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a star whose sales keep their day's store version and price; sales per store version."""
+    from starmart.plans import versions
+
+    return versions.sales_by_store_version(versions.publish_versions(typed_sales(spark, tables_dir), new_base(spark)))
+
+
+def price_change_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bottles sold in the four weeks before and after each lasting retail price change."""
+    from starmart.plans import versions
+
+    return versions.price_change_response(typed_sales(spark, tables_dir))
+
+
+def license_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by store and the licence that covered them; sales without one are written as a table."""
+    from starmart.plans import versions
+
+    return versions.license_audit(fact(spark, tables_dir), read_table(spark, tables_dir, "store_licenses"), new_base(spark))
+
+
+def item_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items ranked by revenue, in classes A, B and C by their cumulative share."""
+    from starmart.plans import assortment
+
+    return assortment.item_abc_classes(fact(spark, tables_dir))
+
+
+def store_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores by the quarter of their first purchase, and how many still buy in each later quarter."""
+    from starmart.plans import history
+
+    return history.store_cohort_retention(fact(spark, tables_dir))
+
+
+def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale line of the staged extract and the CSV deliveries once, returns negative."""
+    from starmart.plans import ledger
+
+    return ledger.sales_ledger(_staged(spark, tables_dir), _drop_files(spark, tables_dir), new_base(spark))
+
+
 # ---- incremental loads ---------------------------------------------------------------
 
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ Each statement is defined beside the query it states; this module only gathers t
 
 from __future__ import annotations
 
-from starmart.plans import analytics, history, quality, star
+from starmart.plans import analytics, assortment, history, quality, star, versions
 
 ORACLE_SQL: dict[str, str] = {
     "sales_typed": star.SALES_TYPED_ORACLE_SQL,
@@ -55,4 +55,9 @@ ORACLE_SQL: dict[str, str] = {
     "order_totals": history.ORDER_TOTALS_SQL,
     "item_pair_affinity": history.ITEM_PAIR_AFFINITY_SQL,
     "store_location_parse": history.STORE_LOCATION_PARSE_SQL,
+    "store_cohort_retention": history.STORE_COHORT_RETENTION_SQL,
+    "item_abc_classes": assortment.ITEM_ABC_CLASSES_SQL,
+    "versioned_star_build": versions.VERSIONED_STAR_SQL,
+    "price_change_response": versions.PRICE_CHANGE_RESPONSE_SQL,
+    "license_audit": versions.LICENSE_AUDIT_SQL,
 }

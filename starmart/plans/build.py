@@ -13,15 +13,18 @@ Laws the build keeps:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.relational import distinct_rows
 from starmart.plans.star import STAR_BUILDERS
-from starmart.schema import STAR_DIRECTORIES, STAR_SCHEMAS, STAR_TABLE_NAMES
+from starmart.schema import STAR_DIRECTORIES, STAR_SCHEMAS, STAR_TABLE_NAMES, STAR_TABLES
 from starmart.sources.sinks import write_parquet_overwrite
 
 AUDIT_SCHEMA = "table_name string, row_count bigint"
@@ -32,6 +35,31 @@ class StarSchemaError(ValueError):
     """A star table does not have the columns and types it must be published with."""
 
 
+class TableSpec(NamedTuple):
+    """A table to publish: its name, its columns in order, and its directory below the base path.
+
+    A name of the star (such as ``time``) means that table, derived columns and all. Any other
+    table holds the distinct tuples of sale fields; NULL equals NULL and text is compared exactly.
+    """
+
+    name: str
+    columns: Sequence[str]
+    directory: str
+
+    def build(self, sales: DataFrame) -> DataFrame:
+        source = STAR_BUILDERS[self.name](sales) if self.name in STAR_BUILDERS else sales
+        unknown = [c for c in self.columns if c not in source.columns]
+        if unknown or not self.columns:
+            raise StarSchemaError(f"{self.name}: unknown columns {unknown}" if unknown else f"{self.name}: no columns")
+        if self.name in STAR_BUILDERS:
+            return source.select(*self.columns)
+        return distinct_rows(source, list(self.columns))
+
+
+#: The star as a specification, to be published as it is or with other tables beside it.
+STAR_SPEC = [TableSpec(name, columns, directory) for name, directory, columns in STAR_TABLES]
+
+
 def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{STAR_DIRECTORIES[table]}"
 
@@ -67,31 +95,50 @@ def star_tables(typed: DataFrame) -> dict[str, DataFrame]:
     return {name: STAR_BUILDERS[name](typed) for name in STAR_TABLE_NAMES}
 
 
-def publish_star(typed: DataFrame, base: str, parallel_writes: int = 8) -> DataFrame:
-    """Type once, check, write and audit the eight star tables under ``base``.
+def check_spec(typed: DataFrame, spec: Sequence[TableSpec]) -> None:
+    """Raise StarSchemaError if a table can't be built, or if two would share a name or a directory."""
+    problems = []
+    for field in ("name", "directory"):
+        used = [getattr(table, field) for table in spec]
+        problems += [f"{field} {value!r} is used twice" for value in sorted({v for v in used if used.count(v) > 1})]
+    for table in spec:
+        try:
+            table.build(typed)
+        except StarSchemaError as error:
+            problems.append(str(error))
+    if problems:
+        raise StarSchemaError("; ".join(problems))
+
+
+def publish_tables(typed: DataFrame, base: str, spec: Sequence[TableSpec], parallel_writes: int = 8) -> DataFrame:
+    """Check, build, write and audit the tables of ``spec`` under ``base``; nothing is written if one is wrong.
 
     Returns the audit: one row per table with the number of rows written to it.
     Independent table writes are submitted concurrently so that small
     dimensions do not leave the cluster idle between jobs.
     """
-    spark = typed.sparkSession
-    tables = star_tables(typed)
-    check_star_schemas(tables)
+    check_spec(typed, spec)
     staged = stage_typed(typed)
-    tables = star_tables(staged)
 
-    def write(name: str) -> tuple[str, int]:
-        return name, write_parquet_overwrite(tables[name], table_path(base, name))
+    def write(table: TableSpec) -> tuple[str, int]:
+        return table.name, write_parquet_overwrite(table.build(staged), f"{base.rstrip('/')}/{table.directory}")
 
     try:
         # The fact is written first: it reads every typed row, which fills the
-        # persisted copy that the seven dimension writes then share.
-        counts = dict([write("orders")])
+        # persisted copy that the other writes then share.
+        ordered = sorted(spec, key=lambda table: table.name != "orders")
+        counts = dict(map(write, ordered[:1]))
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-            counts.update(pool.map(write, [n for n in STAR_TABLE_NAMES if n != "orders"]))
+            counts.update(pool.map(write, ordered[1:]))
     finally:
         staged.unpersist()
-    return spark.createDataFrame([(n, counts[n]) for n in STAR_TABLE_NAMES], AUDIT_SCHEMA)
+    return typed.sparkSession.createDataFrame([(table.name, counts[table.name]) for table in spec], AUDIT_SCHEMA)
+
+
+def publish_star(typed: DataFrame, base: str, parallel_writes: int = 8) -> DataFrame:
+    """Publish the eight star tables under ``base``, after checking their columns and types; returns the audit."""
+    check_star_schemas(star_tables(typed))
+    return publish_tables(typed, base, STAR_SPEC, parallel_writes)
 
 
 def read_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:

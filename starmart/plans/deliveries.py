@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.build import publish_star
+from starmart.plans.build import STAR_SPEC, TableSpec, check_spec, publish_tables
 from starmart.schema import SALES_COLUMNS
 from starmart.sources.csv_bodies import (
-    csv_record_quarantine,
     csv_scan,
     effective_files,
     file_stem,
+    kept_records,
+    quarantined_records,
+    scan_once,
     superseded_flags,
 )
+from starmart.sources.csv_files import read_deliveries
 from starmart.sources.sinks import write_parquet_overwrite
 
 
@@ -25,16 +31,14 @@ def effective_records(files: DataFrame) -> DataFrame:
 
 def drop_file_inventory(files: DataFrame) -> DataFrame:
     """One manifest line per delivered file: size, record counts, date range, late lines, superseded."""
-    scanned = csv_scan(files, keep=["drop_date"])
-    per_file = scanned.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"),
+    # a cut-off record has no fields, so it has no date either
+    per_file = scan_once(files, keep=["drop_date"]).groupBy("file_name").agg(
+        F.count_if(~F.col("reason").eqNullSafe("unterminated")).alias("records"),
+        F.count("reason").alias("malformed"),
         F.min("date").alias("min_sale_date"),
         F.max("date").alias("max_sale_date"),
         F.count_if(F.datediff(F.col("drop_date"), F.col("date")) > 1).alias("late_records"),
     )
-    malformed = csv_record_quarantine(files).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("malformed")
-    )
     meta = files.select(
         "file_id", "file_name", "drop_date", "revision", "received_at",
         F.octet_length("body").cast("bigint").alias("body_bytes"),
@@ -42,7 +46,6 @@ def drop_file_inventory(files: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     return (
         meta.join(per_file, "file_name", "left")
-        .join(malformed, "file_name", "left")
         .join(superseded_flags(files), "file_name", "left")
         .select(
             "file_id", "file_name", "drop_date", "revision", "received_at", "body_bytes",
@@ -91,11 +94,26 @@ def restated_drop_changes(files: DataFrame) -> DataFrame:
     )
 
 
-def build_star_from_csv(files: DataFrame, base: str) -> DataFrame:
-    """Publish the eight star tables from the effective CSV records; return the audit.
+def build_star_from_csv(files: DataFrame, base: str, spec: Sequence[TableSpec] = STAR_SPEC) -> DataFrame:
+    """Publish the tables of ``spec`` from the effective CSV records; return the audit.
+
+    The malformed records of all files are written beside the tables as ``_quarantine``. The
+    files are split once for both. A table that can't be built fails before anything is written.
+    """
+    check_spec(kept_records(scan_once(files)), spec)
+    scanned = scan_once(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet_overwrite(quarantined_records(scanned), f"{base.rstrip('/')}/_quarantine")
+        typed = kept_records(scanned).join(effective_files(files), "file_name", "left_semi")
+        return publish_tables(typed.select(*SALES_COLUMNS), base, spec)
+    finally:
+        scanned.unpersist()
+
+
+def build_from_folder(spark: SparkSession, folder: str, base: str, spec: Sequence[TableSpec] = STAR_SPEC) -> DataFrame:
+    """Publish the tables of ``spec`` under ``base`` from a folder of CSV files; return the audit.
 
-    The malformed-record report is written beside the tables as ``_quarantine``.
+    Each table replaces its own directory and nothing else is touched. ``..._r1.csv`` files
+    replace their first delivery; the order of the files doesn't matter.
     """
-    write_parquet_overwrite(csv_record_quarantine(files), f"{base.rstrip('/')}/_quarantine")
-    typed = effective_records(files).select(*SALES_COLUMNS)
-    return publish_star(typed, base)
+    return build_star_from_csv(read_deliveries(spark, folder), base, spec)

@@ -8,6 +8,7 @@ except fitted model coefficients.
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
@@ -237,6 +238,45 @@ def store_item_demand_forecast(
     )
 
 
+def store_item_backtest(fact: DataFrame, start: str | date, weeks: int = 4) -> DataFrame:
+    """The demand forecast against known sales: the ``weeks`` from ``start``, forecast from earlier dates only.
+
+    One row per week and per pair of store and item that sold before. The baseline expects the
+    sales of the week before. Pairs that the forecast leaves out are expected to sell nothing.
+    ``backtest_quality`` sums the errors up.
+    """
+    first = F.lit(start).cast("date")
+    lines = fact.filter(F.col("store_number").isNotNull() & F.col("item_number").isNotNull() & F.col("date").isNotNull())
+    keys = ["store_number", "item_number", "week_start"]
+    pairs = lines.filter(F.col("date") < first).select(*keys[:2]).distinct()
+    rows = pairs.withColumn("week_start", F.explode(F.array(*[F.date_add(first, 7 * i) for i in range(weeks)])))
+    sold = lines.groupBy(*keys[:2], week_start("date").alias("week_start")).agg(F.sum("bottles_sold").alias("bottles"))
+    actual = sold.withColumnRenamed("bottles", "actual_bottles")
+    before = sold.select(*keys[:2], F.date_add("week_start", 7).alias("week_start"), F.col("bottles").alias("baseline_bottles"))
+    forecast = store_item_demand_forecast(fact, weeks, as_of=start).select(*keys, "forecast_bottles")
+    told = rows.join(actual, keys, "left").join(before, keys, "left").join(forecast, keys, "left").fillna(
+        0, ["actual_bottles", "baseline_bottles", "forecast_bottles"]
+    )
+    error = lambda estimate: ((F.col(estimate) - F.col("actual_bottles")) ** 2).cast("double")
+    return told.select(
+        *keys, "actual_bottles", "baseline_bottles", "forecast_bottles",
+        error("baseline_bottles").alias("baseline_squared_error"),
+        error("forecast_bottles").alias("forecast_squared_error"),
+    )
+
+
+def backtest_quality(backtest: DataFrame) -> DataFrame:
+    """One row per estimate (baseline, forecast): its total squared error and its total bias in bottles."""
+    totals = F.array(*[
+        F.struct(F.lit(name).alias("estimate"), F.col(f"{name}_squared_error").alias("e"),
+                 (F.col(f"{name}_bottles") - F.col("actual_bottles")).cast("double").alias("b"))
+        for name in ("baseline", "forecast")
+    ])
+    return backtest.select(F.explode(totals).alias("t")).groupBy("t.estimate").agg(
+        F.sum("t.e").alias("squared_error"), F.sum("t.b").alias("bias")
+    )
+
+
 # ---- category imputation --------------------------------------------------------------------
 
 def _category_features(df: DataFrame) -> DataFrame:

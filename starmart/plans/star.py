@@ -7,8 +7,6 @@ Every builder is a pure ``DataFrame -> DataFrame`` function over typed sales
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,61 +111,6 @@ JOIN_EDGES: dict[str, tuple[str, str, list[str]]] = {
     "category": ("category_number", "category", ["category_name"]),
 }
 
-STAR_JOIN_ATTRIBUTES = [
-    "store_name", "address", "store_location", "item_description", "vendor_name",
-    "city", "category_name", "weekend", "year", "month", "quarter",
-]
-
-
-def unique_dimension(dim: DataFrame, name: str) -> DataFrame:
-    """Reduce a dimension to one row per non-NULL key: the row smallest by its other columns."""
-    _, key, attrs = JOIN_EDGES[name]
-    return first_by_key(dim, [key], attrs, drop_null_keys=True)
-
-
-def star_join(
-    fact: DataFrame,
-    dims: dict[str, DataFrame],
-    attach: list[str] | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Attach dimension attributes to every fact row without multiplying rows.
-
-    ``dims`` maps store/item/vendor/city/category to their dimension tables; each is
-    first made unique by key. ``attach`` chooses which of those to join (default:
-    all given); calendar attributes are derived from the fact's date, which gives
-    exactly what a join to the calendar dimension gives. NULL keys match nothing,
-    and unmatched fact rows stay with NULL attributes. Each reduced dimension is
-    broadcast only when it measures at most ``broadcast_bytes``.
-    """
-    attach = list(dims) if attach is None else attach
-
-    def reduce_and_size(name: str) -> DataFrame:
-        reduced = unique_dimension(dims[name], name).withColumnRenamed(JOIN_EDGES[name][1], "_dim_key")
-        return sized_broadcast(reduced, broadcast_bytes)
-
-    # The dimensions are measured concurrently; each is a small aggregate.
-    with ThreadPoolExecutor(max_workers=max(1, len(attach))) as pool:
-        reduced = dict(zip(attach, pool.map(reduce_and_size, attach)))
-    out = fact
-    for name in attach:
-        fact_key = JOIN_EDGES[name][0]
-        dim = reduced[name]
-        out = out.join(dim, out[fact_key] == dim["_dim_key"], "left").drop("_dim_key")
-    out = out.withColumns(calendar_columns("date"))
-    wanted = list(fact.columns)
-    for name in attach:
-        wanted += JOIN_EDGES[name][2]
-    wanted += ["weekend", "year", "month", "quarter"]
-    return out.select(*wanted)
-
-
-def star_dimensions(sales: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """The joinable dimensions of ``sales`` (store, item, vendor, city, category)."""
-    names = names or list(JOIN_EDGES)
-    return {n: STAR_BUILDERS[n](sales) for n in names}
-
-
 _MAX_ATTRS = max(len(attrs) for _, _, attrs in JOIN_EDGES.values())
 
 
@@ -213,8 +156,8 @@ def star_view(
 ) -> DataFrame:
     """Fact rows of one typed sales frame with the chosen dimensions' attributes attached.
 
-    Equivalent to ``star_join(fact_orders(sales), star_dimensions(sales), attach)``,
-    with the reduced dimensions built in one pass by ``unique_dimensions``.
+    ``attach`` names dimensions of ``JOIN_EDGES`` (default: all). Each is first made unique by
+    key, so no fact row is multiplied; unmatched rows stay with NULL attributes.
     """
     attach = list(JOIN_EDGES) if attach is None else attach
     fact = fact_orders(sales)

@@ -1,13 +1,12 @@
-"""Reading sales CSV files from a file system or object store.
-
-This is the direct file path: Spark's CSV reader with a header, quoted
-multi-line fields (doubled quotes as escapes) and the fixed 24-field layout
-bound by position, in permissive mode, so a bad value becomes NULL and the row
-is kept. Values are read as text and typed by the same expressions as the
-staged extract. A multi-line CSV file cannot be split, so parallelism comes
-from the number of files; deliveries kept as text in a table column are read
-with ``starmart.sources.csv_bodies`` instead, which also reports malformed
-records.
+"""Reading delivered CSV files from a file system or object store.
+
+Each file is read whole, as one row with its name and text, and then split into records by
+``starmart.sources.csv_bodies``. So files on storage and files kept in a table give the same
+records, and a record that is cut off inside a quoted field is reported and not read.
+
+Line breaks inside quoted fields make it impossible to read a CSV file from its middle, so one
+file is one task's work: parallelism comes from the number of files. A file must be smaller than
+2 GB, the most that a row can hold; a larger extract has to be delivered in several files.
 """
 
 from __future__ import annotations
@@ -15,25 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schema import RAW_SALES_SCHEMA, SALES_COLUMNS
-from starmart.sources.staged import type_sales
+from starmart.sources.csv_bodies import csv_scan
 
 
-def read_raw_sales_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The 24 sale fields of every record of the CSV files at ``paths``, as text, with file_name."""
-    raw = (
-        spark.read.schema(RAW_SALES_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(paths)
-    )
-    return raw.select(F.col("_metadata.file_name").alias("file_name"), *SALES_COLUMNS)
+def read_deliveries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name``, ``revision`` (1 for names that end in ``_r1.csv``, else 0) and ``body`` of each CSV file."""
+    whole = spark.read.text(paths, wholetext=True, pathGlobFilter="*.csv")
+    named = whole.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    return named.select("file_name", F.col("file_name").endswith("_r1.csv").cast("int").alias("revision"), "body")
 
 
 def read_sales_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Typed sale records of the CSV files at ``paths`` (unreadable values become NULL)."""
-    return type_sales(read_raw_sales_csv(spark, paths), keep=["file_name"]).select("file_name", *SALES_COLUMNS)
+    return csv_scan(read_deliveries(spark, paths))

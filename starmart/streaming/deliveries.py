@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.relational import sized_broadcast
 from starmart.plans.star import fact_orders
-from starmart.sources.csv_bodies import csv_record_quarantine, csv_scan, file_stem
+from starmart.sources.csv_bodies import csv_scan, file_stem, kept_records, quarantined_records, scan_once
 
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -230,16 +230,18 @@ def drop_stream_ingest(
         applied = _read_or_empty(spark, applied_dir, APPLIED_SCHEMA).select("file_name", "file_stem", "revision")
         best = meta.unionByName(applied).groupBy("file_stem").agg(F.max("revision").alias("revision"))
         winners = meta.join(best, ["file_stem", "revision"], "left_semi")
-        chosen = batch.join(winners.select("file_name"), "file_name", "left_semi")
-        rows = fact_orders(csv_scan(chosen), keep=["file_name"]).withColumn("file_stem", file_stem("file_name"))
+        scanned = scan_once(batch).persist()
+        chosen = kept_records(scanned).join(winners.select("file_name"), "file_name", "left_semi")
+        rows = fact_orders(chosen, keep=["file_name"]).withColumn("file_stem", file_stem("file_name"))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_stem")
             .parquet(facts_dir)
         )
-        csv_record_quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        quarantined_records(scanned).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         winners.write.mode("overwrite").parquet(f"{applied_dir}/batch={batch_id}")
+        scanned.unpersist()
         batch.unpersist()
 
     _run(delivery_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(ingest), checkpoint_dir)
@@ -248,3 +250,41 @@ def drop_stream_ingest(
     latest = applied.groupBy("file_stem").agg(F.max("revision").alias("revision"))
     valid = applied.join(latest, ["file_stem", "revision"], "left_semi").select("file_name")
     return _read_or_empty(spark, facts_dir, INGEST_SCHEMA).drop("file_stem").join(valid, "file_name", "left_semi")
+
+
+# ---- lateness of each delivery --------------------------------------------------------------
+
+LATE_LINES_SCHEMA = (
+    "file_id bigint, file_name string, revision int, received_at timestamp_ntz, lines bigint, late_lines bigint, max_lag_days int"
+)
+
+
+def late_lines_by_file(files: DataFrame) -> DataFrame:
+    """How many of each delivery's lines arrive more than a day after their sale date, and the longest lag.
+
+    A delivery without lines has a row as well.
+    """
+    lag = F.datediff(F.to_date("received_at"), F.col("date"))
+    counted = csv_scan(files, keep=["file_id", "received_at"]).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(lag > 1).alias("late_lines"), F.max(lag).alias("max_lag_days")
+    )
+    return files.select("file_id", "file_name", "revision", "received_at").join(counted, "file_id", "left").fillna(
+        0, ["lines", "late_lines"]
+    )
+
+
+def stream_late_line_monitor(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Report the lateness of each delivery once, as it arrives.
+
+    A delivery is judged by itself, so the stream keeps no state. A batch replaces its own part of
+    the report, so one that runs again after a stop repeats nothing.
+    """
+    out = out_dir.rstrip("/")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        late_lines_by_file(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    _run(delivery_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(report), checkpoint_dir)
+    return _read_or_empty(spark, out, LATE_LINES_SCHEMA).drop("batch")

@@ -25,7 +25,7 @@ def canon(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def duck(tables_dir: str, sql: str, tables=("liquor_sales", "sales_drop_files", "declared_columns")):
+def duck(tables_dir: str, sql: str, tables=("liquor_sales", "sales_drop_files", "declared_columns", "store_licenses")):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in tables:
