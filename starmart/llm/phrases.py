@@ -20,12 +20,12 @@ import itertools
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.kept import Kept
 from starmart.sources.sinks import ensure_checkpoint_dir
 
 LEAST = 30
@@ -38,13 +38,15 @@ SCALE = 2_000_000
 AHEAD = 8
 #: Bits of a filter, as a power of two.
 FILTER_BITS = 26
-#: Phrases that a task counts before it passes them on, and answers of a filter that it keeps.
+#: Phrases that a task counts before it passes them on.
 KEPT_COUNTS = 300_000
-KEPT_ANSWERS = 200_000
 SEED = 42
 
-#: Lower case for A-Z, and a line feed for each mark that ends a piece.
-LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
+#: Lower case for A-Z, and a full stop for each mark that ends a piece. No word has one.
+LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
+STOP = b"."
+#: Bytes of a text that are read at a time, up to the end of a piece.
+BLOCK = 1 << 20
 
 
 class Filter:
@@ -56,42 +58,52 @@ class Filter:
         blocks = phrases.groupBy(F.bitmap_bucket_number(place + 1).alias("block")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")
         )
-        bits = bytearray(2**FILTER_BITS // 8)
+        self.bits = np.zeros(2**FILTER_BITS // 8, dtype=np.uint8)
         for row in blocks.toLocalIterator():  # at most 2**FILTER_BITS bits
             at = (row.block - 1) * len(row.bits)
-            bits[at : at + len(row.bits)] = row.bits
-        self.bits = bytes(bits)
+            self.bits[at : at + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
 
-    def of(self, lang: str) -> Kept:
-        seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes >> np.uint64(self.shift)
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-        def known(phrase: bytes) -> bool:
-            at = xxhash.xxh64_intdigest(phrase, seed) >> self.shift
-            return bool(self.bits[at >> 3] >> (at & 7) & 1)
 
-        return Kept(known, KEPT_ANSWERS)
+def _hashes(phrases: list[bytes], lang: str) -> np.ndarray:
+    """The hash of language and phrase, as Spark's ``xxhash64`` gives it."""
+    seed = itertools.repeat(xxhash.xxh64_intdigest(lang.encode(), SEED))
+    return np.fromiter(map(xxhash.xxh64_intdigest, phrases, seed), dtype=np.uint64, count=len(phrases))
 
 
-def _counted(texts: DataFrame, start: Callable[[str], Callable[[list[bytes]], Iterable[bytes]]]) -> DataFrame:
-    """Exact counts (``lang``, ``phrase``, ``f``) of what ``start(lang)`` finds in the words of each piece."""
+def _blocks(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, with a full stop after each piece."""
+    text, at = text.translate(LETTERS), 0
+    while at < len(text):
+        end = text.find(STOP, at + BLOCK) + 1 or len(text)
+        yield text[at:end].replace(STOP, b" . ").split()
+        at = end
+
+
+def _counted(texts: DataFrame, find: Callable[[str, list[bytes]], Iterable[bytes]]) -> DataFrame:
+    """Exact counts (``lang``, ``phrase``, ``f``) of what ``find`` finds in the words of a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, counts, kept = Kept(start, 1000), defaultdict(Counter), 0
+        counts, kept = defaultdict(Counter), 0
         for lang, text in (row for batch in batches for row in zip(batch["lang"], batch["text"])):
             lang = lang.as_py()
-            found, counter = find[lang], counts[lang]
-            for piece in text.as_py().encode().translate(LETTERS).split(b"\n"):
+            for words in _blocks(text.as_py().encode()):
+                counter = counts[lang]
                 kept -= len(counter)
-                counter.update(found(piece.split()))
+                counter.update(find(lang, words))
                 kept += len(counter)
                 if kept > KEPT_COUNTS:
                     yield from batches_of(counts)
                     counts.clear()
-                    counter, kept = counts[lang], 0
+                    kept = 0
         yield from batches_of(counts)
 
     def batches_of(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, counter in counts.items():
+            counter.pop(STOP, None)
             phrases = pa.array(counter.keys(), pa.binary()).cast(pa.string())
             columns = [pa.array([lang] * len(counter), pa.string()), phrases, pa.array(counter.values(), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "f"])
@@ -100,46 +112,40 @@ def _counted(texts: DataFrame, start: Callable[[str], Callable[[list[bytes]], It
     return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def _pairs_of(frequent: Filter) -> Callable:
-    """Pairs of neighbours that are both frequent."""
-
-    def start(lang: str) -> Callable:
-        known = frequent.of(lang)
-
-        def find(words: list[bytes]) -> Iterator[bytes]:
-            for both, run in itertools.groupby(words, known.__getitem__):
-                if both:
-                    run = list(run)
-                    yield from map(b" ".join, zip(run, run[1:]))
+def _known_words(frequent: Filter, lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and which of them are frequent."""
+    hashes = _hashes([*words, STOP], lang)
+    return hashes[:-1], frequent.has(hashes[:-1]) & (hashes[:-1] != hashes[-1])
 
-        return find
 
-    return start
+def _pairs_of(frequent: Filter) -> Callable:
+    """Pairs of neighbours that are both frequent."""
 
+    def find(lang: str, words: list[bytes]) -> Iterator[bytes]:
+        _, known = _known_words(frequent, lang, words)
+        return map(b" ".join, itertools.compress(zip(words, words[1:]), (known[:-1] & known[1:]).tolist()))
 
-def _grown(frequent: Filter, growing: Filter, parts: bool) -> Callable:
-    """Phrases of three words and more around the pairs to be grown, and with ``parts`` those in the filter themselves."""
+    return find
 
-    def start(lang: str) -> Callable:
-        known, grows = frequent.of(lang), growing.of(lang)
 
-        def find(words: list[bytes]) -> Iterator[bytes]:
-            for both, run in itertools.groupby(words, known.__getitem__):
-                run = list(run) if both else []
-                places = set()
-                for i, pair in enumerate(map(b" ".join, zip(run, run[1:]))):
-                    if grows[pair]:
-                        places.update((at, n) for n in range(3, LONGEST + 1) for at in range(i + 2 - n, i + 1))
-                if parts:
-                    triples = enumerate(map(b" ".join, zip(run, run[1:], run[2:])))
-                    places.update((i, 3) for i, triple in triples if grows[triple])
-                for at, n in places:
-                    if 0 <= at <= len(run) - n:
-                        yield b" ".join(run[at : at + n])
+def _grown(frequent: Filter, members: DataFrame, parts: bool) -> Callable:
+    """Phrases of three words and more around the pairs among ``members``, and with ``parts`` its phrases of three words."""
+    growing = Filter(members)
+    begins = Filter(members.select("lang", F.substring_index("phrase", " ", 1).alias("phrase")))
 
-        return find
+    def find(lang: str, words: list[bytes]) -> Iterator[bytes]:
+        hashes, known = _known_words(frequent, lang, words)
+        first = np.flatnonzero(known[:-1] & known[1:] & begins.has(hashes[:-1]))
+        grows = growing.has(_hashes([words[i] + b" " + words[i + 1] for i in first], lang))
+        places = {(at, n) for i in first[grows].tolist() for n in range(3, LONGEST + 1) for at in range(i + 2 - n, i + 1)}
+        if parts:
+            whole = growing.has(_hashes([b" ".join(words[i : i + 3]) for i in first], lang))
+            places.update((i, 3) for i in first[whole].tolist())
+        for at, n in places:
+            if 0 <= at <= len(words) - n and known[at : at + n].all():
+                yield b" ".join(words[at : at + n])
 
-    return start
+    return find
 
 
 def _score(together: Column, left: Column, right: Column) -> Column:
@@ -203,7 +209,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    words = _counted(texts, lambda _: lambda found: found).checkpoint()
+    words = _counted(texts, lambda _, found: found).checkpoint()
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     enough = F.col("f") >= least
     known = words.filter(enough)
@@ -228,7 +234,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
         filled = growing if parts is None else growing.union(parts)
         if parts is not None and filled.isEmpty():
             break
-        longer = _counted(texts, _grown(frequent, Filter(filled), parts is not None)).filter(enough)
+        longer = _counted(texts, _grown(frequent, filled, parts is not None)).filter(enough)
         known = known.union(longer).distinct().checkpoint()
         done = reach.select("lang", F.col("goal").alias("done")).checkpoint()
         scored = _scored(known).checkpoint()
