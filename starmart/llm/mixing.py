@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import sized_broadcast
 from starmart.sources.sinks import ensure_checkpoint_dir
 
 #: A source is taken this often at most.
@@ -63,13 +64,12 @@ def targets(weighted: DataFrame, epochs: int = EPOCHS) -> DataFrame:
 
 
 def _measured(docs: DataFrame, doc_id: str, text: str, source: str) -> DataFrame:
-    """``docs`` with ``_source`` (never NULL), ``_size`` in words and ``_draw``, a random place from 0 to 2**63."""
-    return docs.withColumns(
-        {
-            "_source": F.coalesce(F.concat(F.lit("+"), F.col(source).cast("string")), F.lit("-")),
-            "_size": words(F.col(text)),
-            "_draw": F.shiftrightunsigned(F.xxhash64(doc_id, text), 1),
-        }
+    """``_doc`` (the whole row), ``_source`` (never NULL), ``_size`` in words and ``_draw``, a random place from 0 to 2**63."""
+    return docs.select(
+        F.struct(*docs.columns).alias("_doc"),
+        F.coalesce(F.concat(F.lit("+"), F.col(source).cast("string")), F.lit("-")).alias("_source"),
+        words(F.col(text)).alias("_size"),
+        F.shiftrightunsigned(F.xxhash64(doc_id, text), 1).alias("_draw"),
     )
 
 
@@ -114,7 +114,7 @@ def mix(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = _measured(docs, doc_id, text, source)
-    narrow = rows.select("_source", F.col(source).cast("string").alias("source"), "_size", "_draw").checkpoint()
+    narrow = rows.select("_source", F.col("_doc")[source].cast("string").alias("source"), "_size", "_draw").checkpoint()
     sizes = (
         narrow.groupBy("_source", "source")
         .agg(F.sum("_size").alias("source_size"))
@@ -130,15 +130,11 @@ def mix(
     )
     part = F.when(F.col("_draw") < F.col("_cut"), F.col("_size")).when(F.col("_draw") == F.col("_cut"), F.col("_part"))
     taken = F.col("_whole") * F.col("_size") + F.coalesce(part, F.lit(0))
-    mixed = rows.join(_cuts(narrow, budgets), "_source").withColumns(
-        {
-            "size": F.col("_size"),
-            "source_size": F.col("_source_size"),
-            "target": F.col("_target"),
-            "taken": taken.cast("long"),
-        }
-    )
-    return mixed.select(*dict.fromkeys([*docs.columns, "size", "source_size", "target", "taken"]))
+    # one row for each source: sent to all tasks, so that a source with very many documents isn't gathered in one
+    mixed = rows.join(sized_broadcast(_cuts(narrow, budgets)), "_source")
+    added = {"size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"), "taken": taken.cast("long")}
+    own = {c: F.col("_doc")[c] for c in docs.columns}
+    return mixed.select(*[value.alias(name) for name, value in (own | added).items()])
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
