@@ -255,13 +255,12 @@ def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text", patte
     content = read_ranks(ranks_file)
 
     @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
-    def code(texts: pa.Array) -> pa.Array:
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(content, pattern)
-        parts = []
-        for at in range(0, max(len(texts), 1), ROWS):
-            ids = _encoded(texts.slice(at, ROWS), transducer)
-            parts.append(pa.StructArray.from_arrays([ids, _decoded(ids, transducer)], ["token_ids", "decoded"]))
-        return pa.concat_arrays(parts)
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                ids = _encoded(texts.slice(at, ROWS), transducer)
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, transducer)], ["token_ids", "decoded"])
 
     kept = [docs[c] for c in docs.columns if c not in ("token_ids", "decoded")]
     coded = docs.select(*kept, code(F.coalesce(docs[text], F.lit(""))).alias("_coded"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import codecs
 import itertools
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -231,12 +232,11 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
     model = read_model(model_file)
 
     @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
-    def code(texts: pa.Array) -> pa.Array:
-        parts = []
-        for at in range(0, max(len(texts), 1), ROWS):
-            ids = _encoded(texts.slice(at, ROWS), model)
-            parts.append(pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["token_ids", "decoded"]))
-        return pa.concat_arrays(parts)
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                ids = _encoded(texts.slice(at, ROWS), model)
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["token_ids", "decoded"])
 
     kept = [docs[c] for c in docs.columns if c not in ("token_ids", "decoded")]
     coded = docs.select(*kept, code(F.coalesce(docs[text], F.lit(""))).alias("_coded"))
