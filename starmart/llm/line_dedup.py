@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import unused
 from starmart.sources.sinks import ensure_checkpoint_dir
 
 SITES = 2
@@ -75,17 +76,15 @@ def remove_shared_lines(
     site is a site of its own. Rows without an id keep their lines. Repeated rows lose the same lines.
     """
     repeats = shared_lines(docs, doc_id, text, site, sites)
-    # names of their own, so that no column of the documents clashes with them
-    drop = repeats.groupBy(F.col("doc").alias("_doc"), F.col("content").alias("_content")).agg(
-        F.collect_set("at").alias("_drop")
-    )
+    doc, content, at = (unused(docs, name) for name in ("_doc", "_content", "_drop"))
+    drop = repeats.groupBy(F.col("doc").alias(doc), F.col("content").alias(content)).agg(F.collect_set("at").alias(at))
     lines = F.split(F.col(text), "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(at))
     rest = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    joined = docs.join(drop, (docs[doc_id] == drop["_doc"]) & (F.xxhash64(docs[text]) == drop["_content"]), "left")
+    joined = docs.join(drop, (docs[doc_id] == drop[doc]) & (F.xxhash64(docs[text]) == drop[content]), "left")
     return joined.withColumns(
         {
-            text: F.when(F.col("_drop").isNull(), F.col(text)).otherwise(rest),
-            "removed_lines": F.coalesce(F.size("_drop"), F.lit(0)),
+            text: F.when(F.col(at).isNull(), F.col(text)).otherwise(rest),
+            "removed_lines": F.coalesce(F.size(at), F.lit(0)),
         }
-    ).drop("_doc", "_content", "_drop")
+    ).drop(doc, content, at)

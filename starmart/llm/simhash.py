@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import unused
 from starmart.llm.groups import star_links
 from starmart.operators.graph import component_stars
 from starmart.sources.sinks import ensure_checkpoint_dir
@@ -27,6 +28,8 @@ from starmart.sources.sinks import ensure_checkpoint_dir
 WORDS = 3
 RADIUS = 3
 TILE = 4096
+#: Rows of a tile that are compared with another tile at a time.
+ROWS = 64
 SEED = 42
 QUARTERS = 4
 
@@ -96,11 +99,14 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         for batch in batches:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
             for a, b in zip(batch["a"], batch["b"]):
-                a, b = a.values.to_numpy(), b.values.to_numpy()
-                i, j = np.nonzero(np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= radius)
-                differ = a[i] != b[j]
-                if differ.any():
-                    found.append(star_links(a[i[differ]], b[j[differ]]))
+                every, b = a.values.to_numpy(), b.values.to_numpy()
+                # some rows at a time: near copies can make a tile in which nearly all pairs are links
+                for at in range(0, len(every), ROWS):
+                    a = every[at : at + ROWS]
+                    i, j = np.nonzero(np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= radius)
+                    differ = a[i] != b[j]
+                    if differ.any():
+                        found.append(star_links(a[i[differ]], b[j[differ]]))
             src, dst = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
 
@@ -135,6 +141,7 @@ def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     """
     # never NULL as a whole, and larger without an id than with any
     key = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(text), F.xxhash64(F.lit(1), text))
-    keyed = docs.withColumn("_key", key)
-    firsts = near_duplicates(keyed, "_key", text).select(F.col("component_id").alias("_key")).distinct()
-    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    own = unused(docs, "_key")
+    keyed = docs.withColumn(own, key)
+    firsts = near_duplicates(keyed, own, text).select(F.col("component_id").alias(own)).distinct()
+    return keyed.join(firsts, own, "left_semi").dropDuplicates([own]).drop(own)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.groups import star_links
-from starmart.llm.vectors import fit_width, matrix, pack, unpack, usable
+from starmart.llm.vectors import fit_width, has_direction, matrix, pack, unpack, usable
 from starmart.operators.graph import component_stars
 from starmart.sources.sinks import ensure_checkpoint_dir
 
@@ -136,8 +136,7 @@ def near_duplicates(
         .checkpoint()
     )
     placed = found.join(grouped, "vector").select("vec_id", "n_links", "component_id")
-    alone = rows.join(placed.select(F.col("vec_id").alias("_placed")).distinct(), F.col(vec_id) == F.col("_placed"), "left_anti")
-    alone = alone.select(
+    alone = rows.filter(~has_direction(vec_id, vector)).select(
         F.col(vec_id).cast("long").alias("vec_id"), F.lit(0).cast("long"), F.col(vec_id).cast("long").alias("component_id")
     )
     return placed.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def has_direction(vec_id: str, vector: str) -> Column:
+    """Whether a row has an id and a vector that is finite and not zero; never NULL."""
+    numbers = F.col(vector).cast("array<double>")
+    finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(F.col(vec_id).isNotNull() & finite & F.exists(numbers, lambda x: x != 0), F.lit(False))
+
+
 def usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows that have an id and a direction.
 
     Vectors that are NULL, empty or zero or hold NULL, NaN or infinite components are left out.
     """
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (
-        rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-        .filter(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    return rows.filter(has_direction(vec_id, vector)).select(
+        F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")
     )
 
 

@@ -270,3 +270,19 @@ def test_conversations_round_trip(spark):
     assert got[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest() and got[1].n_turns == 3
     assert got[1].loss_sha256 == hashlib.sha256(b"</s> yes[INST]").hexdigest() and got[1].loss_chars == 14
     assert got[2].loss_chars == 0
+
+
+def test_columns_of_the_documents_keep_their_names(spark):
+    texts = ["one shared line\nown words of this text", "one shared line\nother words here", None]
+    clash = {name: F.lit(name) for name in ("_drop", "_doc", "_content", "_cut", "_key", "_source", "_size", "_placed")}
+    frame = docs_frame(spark, texts).withColumns(clash)
+    for found in (line_dedup.remove_shared_lines(frame), mixing.mix(frame), simhash.keep_first(frame), mixing.mixed_documents(frame)):
+        rows = found.collect()
+        assert rows and all(row[name] == name for row in rows for name in clash)
+
+
+def test_vector_rows_of_one_id_all_stay(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (2, [1.0, 0.0]), (None, [1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("_placed", F.lit(1))
+    found = sorted(tuple(r) for r in vector_dedup.near_duplicates(frame).collect() if r.vec_id is not None)
+    assert found == [(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
