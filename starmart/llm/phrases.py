@@ -137,12 +137,16 @@ def _grown(frequent: Filter, members: DataFrame, parts: bool) -> Callable:
         hashes, known = _known_words(frequent, lang, words)
         first = np.flatnonzero(known[:-1] & known[1:] & begins.has(hashes[:-1]))
         grows = growing.has(_hashes([words[i] + b" " + words[i + 1] for i in first], lang))
-        places = {(at, n) for i in first[grows].tolist() for n in range(3, LONGEST + 1) for at in range(i + 2 - n, i + 1)}
-        if parts:
-            whole = growing.has(_hashes([b" ".join(words[i : i + 3]) for i in first], lang))
-            places.update((i, 3) for i in first[whole].tolist())
-        for at, n in places:
-            if 0 <= at <= len(words) - n and known[at : at + n].all():
+        # how many frequent words in a row start at each word
+        places = np.arange(len(words))
+        run = np.minimum.accumulate(np.where(known, len(words), places)[::-1])[::-1] - places
+        for n in range(3, LONGEST + 1):
+            starts = [first[grows] - back for back in range(n - 1)]
+            if parts and n == 3:
+                starts.append(first[growing.has(_hashes([b" ".join(words[i : i + 3]) for i in first], lang))])
+            starts = np.unique(np.concatenate(starts))
+            starts = starts[starts >= 0]
+            for at in starts[run[starts] >= n].tolist():
                 yield b" ".join(words[at : at + n])
 
     return find
