@@ -182,7 +182,7 @@ def daily_sales_forecast(fact: DataFrame, holdout_days: int = 92) -> DataFrame:
 # ---- weekly store x item demand ------------------------------------------------------------
 
 def store_item_demand_forecast(
-    fact: DataFrame, weeks_ahead: int = 4, lookback_weeks: int = 52, as_of=None
+    fact: DataFrame, weeks_ahead: int = 4, lookback_weeks: int = 52, as_of=None, known_pairs: bool = False
 ) -> DataFrame:
     """Weekly bottles per (store, item) for the ``weeks_ahead`` weeks after the history's last week.
 
@@ -192,6 +192,9 @@ def store_item_demand_forecast(
     happened to sell. The rate is scaled by one statewide seasonal factor: the
     mean weekly total of the target weeks one year earlier over the mean weekly
     total of the lookback window one year earlier (1.0 when that year is missing).
+    The forecast so adds up to all sales, those of new pairs included. With
+    ``known_pairs`` only pairs of that earlier window count in its target weeks, and
+    the forecast adds up to what the pairs it lists will buy.
     Pairs with no purchase in the window are not forecast.
 
     ``as_of`` (a date) forecasts as if the history ended the day before it, which
@@ -214,16 +217,16 @@ def store_item_demand_forecast(
         .groupBy("store_number", "item_number")
         .agg((F.coalesce(F.sum("bottles_sold"), F.lit(0)) / F.lit(float(lookback_weeks))).alias("base_rate"))
     )
-    statewide = lines.groupBy("week").agg(F.coalesce(F.sum("bottles_sold"), F.lit(0)).alias("total"))
-    year_before = statewide.select(F.date_add("week", 364).alias("week"), "total").agg(
-        F.sum(F.when((F.col("week") >= F.lit(next_week)) & (F.col("week") < horizon_end), F.col("total")))
-        .alias("target"),
-        F.sum(F.when((F.col("week") >= lookback_start) & (F.col("week") < F.lit(next_week)), F.col("total")))
-        .alias("window"),
-    ).first()
+    earlier = lines.withColumn("week", F.date_add("week", 364))
+    window = earlier.filter((F.col("week") >= lookback_start) & (F.col("week") < F.lit(next_week)))
+    target = earlier.filter((F.col("week") >= F.lit(next_week)) & (F.col("week") < horizon_end))
+    if known_pairs:
+        pair = ["store_number", "item_number"]
+        target = target.join(window.select(*pair).distinct(), pair, "left_semi")
+    then, before = (part.agg(F.sum("bottles_sold")).first()[0] for part in (target, window))
     season = 1.0
-    if year_before.target and year_before.window:
-        season = (year_before.target / weeks_ahead) / (year_before.window / lookback_weeks)
+    if then and before:
+        season = (then / weeks_ahead) / (before / lookback_weeks)
 
     # One row per pair and horizon week; the horizon list is ``weeks_ahead`` long.
     horizons = F.sequence(F.lit(1), F.lit(weeks_ahead))
@@ -253,7 +256,7 @@ def store_item_backtest(fact: DataFrame, start: str | date, weeks: int = 4) -> D
     sold = lines.groupBy(*keys[:2], week_start("date").alias("week_start")).agg(F.sum("bottles_sold").alias("bottles"))
     actual = sold.withColumnRenamed("bottles", "actual_bottles")
     before = sold.select(*keys[:2], F.date_add("week_start", 7).alias("week_start"), F.col("bottles").alias("baseline_bottles"))
-    forecast = store_item_demand_forecast(fact, weeks, as_of=start).select(*keys, "forecast_bottles")
+    forecast = store_item_demand_forecast(fact, weeks, as_of=start, known_pairs=True).select(*keys, "forecast_bottles")
     told = rows.join(actual, keys, "left").join(before, keys, "left").join(forecast, keys, "left").fillna(
         0, ["actual_bottles", "baseline_bottles", "forecast_bottles"]
     )
