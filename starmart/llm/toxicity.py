@@ -1,8 +1,9 @@
 """Toxicity by a weighted lexicon that is learnt from labelled texts.
 
 Texts are folded first: lower case, look-alike letters and digits that stand for letters
-become plain letters, everything else a space. An automaton then finds lexicon entries at
-the starts of words. Entries are beginnings of words, whole words and two-word phrases; where
+become plain letters, everything else a space. Accents stay, since they can tell a toxic word
+from a harmless one; they may also disguise a word, so a text is read a second time without them.
+An automaton then finds lexicon entries at the starts of words. Entries are beginnings of words, whole words and two-word phrases; where
 several start at one word, the longest counts. So a longer entry of weight zero is an
 exception: a harmless word or phrase that begins like a toxic one.
 
@@ -50,33 +51,38 @@ LOOK_ALIKES = dict(
 )
 
 
-def _folded_character(c: str) -> str:
+def _folded_character(c: str, accents: bool) -> str:
     if c in LOOK_ALIKES:
         return LOOK_ALIKES[c]
+    if accents and unicodedata.name(c, "").startswith("LATIN"):
+        return c
     plain = unicodedata.normalize("NFKD", c)[0]
     if plain in LOOK_ALIKES:
         return LOOK_ALIKES[plain]
     return plain.lower() if plain.isalpha() else " "
 
 
-@lru_cache(maxsize=1)
-def _folding() -> dict[int, str]:
+@lru_cache(maxsize=2)
+def _folding(accents: bool) -> dict[int, str]:
     """For every character of the alphabets up to Cyrillic, of punctuation and of the full-width forms."""
     ranges = (range(0x530), range(0x1E00, 0x2070), range(0xFF00, 0xFFEF))
-    return {code: _folded_character(chr(code).lower()[0]) for codes in ranges for code in codes}
+    return {code: _folded_character(chr(code).lower()[0], accents) for codes in ranges for code in codes}
 
 
-def fold(text: str) -> str:
-    """The text in plain lower-case letters, with a space before and after it."""
-    return f" {text.translate(_folding())} "
+def fold(text: str, accents: bool = True) -> str:
+    """The text in lower-case letters, with a space before and after it; as long with ``accents`` as without."""
+    return f" {unicodedata.normalize('NFC', text).translate(_folding(accents))} "
 
 
-def _entries(text: str) -> set[str]:
+def _entries(text: str) -> Counter[str]:
+    """How often the text has each entry that a lexicon may hold."""
     words = fold(text).split()
-    found = {f" {a} {b} " for a, b in zip(words, words[1:])}
-    for word in set(words):
-        found.add(f" {word} ")
-        found.update(f" {word[:n]}" for n in BEGINNINGS if n <= len(word))
+    found = Counter(f" {a} {b} " for a, b in zip(words, words[1:]))
+    for word, times in Counter(words).items():
+        found[f" {word} "] = times
+        for n in BEGINNINGS:
+            if n <= len(word):
+                found[f" {word[:n]}"] += times
     return found
 
 
@@ -88,13 +94,20 @@ class Lexicon:
     cut: float
 
     def density(self, text: str) -> float:
-        folded = fold(text)
-        found: dict[int, float] = {}
-        if self.entries:
-            for end, (size, weight) in _automaton(self.entries).iter(folded):
-                found[end - size] = weight  # a longer entry from the same start comes later
+        folded, plain = fold(text), fold(text, accents=False)
+        found = self._found(folded)
+        if plain != folded:
+            for start, weight in self._found(plain).items():
+                found[start] = max(weight, found.get(start, 0.0))
         return sum(found.values()) / (len(folded) + PADDING)
 
+    def _found(self, folded: str) -> dict[int, float]:
+        """Weights by the places where entries start."""
+        if not self.entries:
+            return {}
+        # a longer entry from the same start comes later
+        return {end - size: weight for end, (size, weight) in _automaton(self.entries).iter(folded)}
+
     def score(self, text: str) -> float:
         density = self.density(text)
         return density / (density + self.cut * (1 - CUT_SCORE) / CUT_SCORE)
@@ -110,30 +123,38 @@ def _automaton(entries: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
 
 
 def _entry_counts(sample: DataFrame) -> DataFrame:
-    """``entry``, ``toxic`` and ``clean``: how many texts of either label have the entry."""
+    """``entry``, how many ``toxic`` and ``clean`` texts have it, and how often: ``toxic_times``, ``clean_times``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = Counter(), Counter()
+            texts, times = (Counter(), Counter()), (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                counts[toxic.as_py()].update(_entries(text.as_py()))
-            entries = list(counts[0] | counts[1])
-            columns = [entries, [counts[1][e] for e in entries], [counts[0][e] for e in entries]]
+                found = _entries(text.as_py())
+                texts[toxic.as_py()].update(found.keys())
+                times[toxic.as_py()].update(found)
+            entries = list(texts[0] | texts[1])
+            counts = (texts[1], texts[0], times[1], times[0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))],
-                names=["entry", "toxic", "clean"],
+                [pa.array(entries, pa.string()), *[pa.array([c[e] for e in entries], pa.int64()) for c in counts]],
+                names=["entry", *numbers],
             )
 
-    counted = sample.select("text", "toxic").mapInArrow(count, "entry string, toxic long, clean long")
-    return counted.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    numbers = ["toxic", "clean", "toxic_times", "clean_times"]
+    counted = sample.select("text", "toxic").mapInArrow(count, f"entry string, {', '.join(f'{n} long' for n in numbers)}")
+    return counted.groupBy("entry").agg(*[F.sum(n).alias(n) for n in numbers])
 
 
 def _weights(sample: DataFrame) -> tuple[tuple[str, float], ...]:
-    """Lexicon entries with their log-odds, and exceptions with zero."""
-    size = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic, clean = size.get(1, 0), size.get(0, 0)
-    odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    counts = _entry_counts(sample).withColumn("odds", odds).checkpoint()
+    """Lexicon entries with their log-odds among the words of toxic and clean texts, and exceptions with zero."""
+    toxic = sample.filter("toxic = 1").count()
+    counts = _entry_counts(sample).checkpoint()
+    words = counts.filter(F.col("entry").rlike("^ [^ ]+ $")).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("toxic_times", "clean_times")]
+    ).first()
+    odds = F.log((F.col("toxic_times") + 0.5) / (words.toxic_times + 1)) - F.log(
+        (F.col("clean_times") + 0.5) / (words.clean_times + 1)
+    )
+    counts = counts.withColumn("odds", odds)
     marked = (
         counts.filter((F.col("odds") >= LEAST_ODDS) & (F.col("toxic") >= max(2, math.ceil(LEAST_SHARE * toxic))))
         .orderBy(F.desc("odds"), F.desc("toxic"), "entry")

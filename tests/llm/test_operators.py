@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -147,6 +148,27 @@ def test_toxicity_sees_through_disguise_and_knows_exceptions(spark):
     assert frame.limit(3).select(toxicity.score(F.col("text"), nothing).alias("s")).first().s == 0
 
 
+def test_toxicity_tells_words_by_their_accents(spark):
+    # made-up words: the toxic one begins like a harmless one but for its accent
+    rng = random.Random(6)
+    texts = []
+    for i in range(400):
+        said = words(rng, 30).split()
+        said[3] = ("zéb" if i % 4 == 0 else "zeb") + rng.choice(["ur", "ok", "im", "al"])
+        texts.append(" ".join(said))
+    frame = docs_frame(spark, [*texts, unicodedata.normalize("NFD", texts[0])])
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    lexicon = toxicity.learn(frame, known)
+    scored = frame.filter("doc_id >= 300").select("doc_id", toxicity.score(F.col("text"), lexicon).alias("s")).collect()
+    assert all((r.s >= 0.7) == (r.doc_id % 4 == 0) for r in scored)
+
+
+def test_toxicity_reads_words_disguised_by_accents():
+    lexicon = toxicity.Lexicon(((" vilefool ", 5.0),), 0.01)
+    assert lexicon.score("a vïleföol b") == lexicon.score("a vilefool b") > 0
+    assert lexicon.score("a vïleföoler b") == 0
+
+
 def test_quality_votes_on_held_out_texts(spark):
     rng = random.Random(5)
     texts = [words(rng, 40) + "." if i % 3 else words(rng, 40).upper().replace(" ", "!! ") for i in range(300)]
