@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.vectors import fit_width, matrix, pack, unpack, usable
+from starmart.llm.vectors import fit_width, full_blocks, matrix, pack, unpack, usable
 from starmart.sources.sinks import ensure_checkpoint_dir
 
 #: Vectors that the centroids are fitted on at most; every vector is entered in the lists.
@@ -38,6 +38,8 @@ SEARCH_RATIO = 1.12
 LEAST_LISTS = 8
 GRAPH_DEGREE = 16
 BLOCK = 4096
+#: Vectors of one list that are compared at a time.
+FULL = 1024
 #: Neighbours that a task keeps before it combines them.
 KEPT_ROWS = 400_000
 #: Centroids that a walk looks at before it may end.
@@ -115,7 +117,7 @@ def _placed(rows: DataFrame, graph: CentroidGraph, search: bool) -> DataFrame:
                     names=["list", "ids", "vectors"],
                 )
 
-    return rows.mapInArrow(place, "list int, ids array<long>, vectors binary")
+    return full_blocks(rows.mapInArrow(place, "list int, ids array<long>, vectors binary"), ["list"], FULL)
 
 
 def _nearest_found(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:

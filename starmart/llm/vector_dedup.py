@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.groups import star_links
-from starmart.llm.vectors import fit_width, has_direction, matrix, pack, unpack, usable
+from starmart.llm.vectors import fit_width, full_blocks, has_direction, matrix, pack, unpack, usable
 from starmart.operators.graph import component_stars
 from starmart.sources.sinks import ensure_checkpoint_dir
 
@@ -55,18 +55,17 @@ def _blocks(classes: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
                 for cell in range(len(pivots)):
                     for own, chosen in ((True, home == cell), (False, near[:, cell] & (home > cell))):
                         if chosen.any():
-                            out.append((cell, own, ids[chosen].min(), ids[chosen], copies[chosen], pack(rows[chosen])))
+                            out.append((cell, own, ids[chosen], copies[chosen], pack(rows[chosen])))
                 yield pa.RecordBatch.from_pylist(
                     [dict(zip(schema.names, row)) for row in out], schema=schema
                 )
 
     schema = pa.schema(
-        [("cell", pa.int32()), ("own", pa.bool_()), ("block", pa.int64()), ("ids", pa.list_(pa.int64())),
-         ("copies", pa.list_(pa.int64())), ("vectors", pa.binary())]
-    )
-    return classes.mapInArrow(
-        place, "cell int, own boolean, block long, ids array<long>, copies array<long>, vectors binary"
+        [("cell", pa.int32()), ("own", pa.bool_()), ("ids", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())),
+         ("vectors", pa.binary())]
     )
+    pieces = classes.mapInArrow(place, "cell int, own boolean, ids array<long>, copies array<long>, vectors binary")
+    return full_blocks(pieces, ["cell", "own"], BLOCK).withColumn("block", F.array_min("ids"))
 
 
 def _compare(pairs: DataFrame, width: int, least: float) -> DataFrame:

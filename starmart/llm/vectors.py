@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,3 +50,40 @@ def pack(rows: np.ndarray) -> bytes:
 
 def unpack(block: bytes, width: int) -> np.ndarray:
     return np.frombuffer(block, dtype=np.float64).reshape(-1, width)
+
+
+def _merged(column: pa.Array, starts: np.ndarray) -> pa.Array:
+    """Neighbouring lists, or strings of bytes, as one; a new one begins at each of ``starts``."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1]
+    kept = pa.array(np.append(offsets[starts], offsets[-1]), pa.int32())
+    if pa.types.is_list(column.type):
+        return pa.ListArray.from_arrays(kept, column.values)
+    return pa.Array.from_buffers(column.type, len(starts), [None, kept.buffers()[1], column.buffers()[2]])
+
+
+def full_blocks(pieces: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Pieces of equal ``keys`` put together to blocks of up to ``size`` vectors.
+
+    Each piece has ``ids`` and other columns that can be joined end to end. The more keys there are,
+    the smaller are the pieces that one task can make; blocks stay full however many rows there are.
+    Spark deals the pieces by key and divides a crowded key among tasks.
+    """
+
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            new = np.zeros(len(batch), dtype=bool)
+            for key in keys:
+                values = batch[key].to_numpy(zero_copy_only=False)
+                new[1:] |= values[1:] != values[:-1]
+            starts, held = [0], 0
+            for at, (first, length) in enumerate(zip(new.tolist(), batch["ids"].value_lengths().to_pylist())):
+                if first or held and held + length > size:
+                    starts.append(at)
+                    held = 0
+                held += length
+            starts = np.array(starts)
+            columns = [batch[c].take(pa.array(starts)) if c in keys else _merged(batch[c], starts) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names = pieces.columns
+    return pieces.hint("rebalance", *keys).sortWithinPartitions(*keys).mapInArrow(put_together, pieces.schema)

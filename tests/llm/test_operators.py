@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from starmart.llm import chat, jobs, line_dedup, mixing, neighbours, pieces, quality, simhash, toxicity, vector_dedup, warc
+from starmart.llm.vectors import full_blocks, unpack
 from starmart.sources.sinks import state_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -219,6 +220,18 @@ def test_vector_groups_equal_all_pairs(vectors, monkeypatch):
     assert vector_dedup.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_blocks_stay_full_however_small_the_pieces(spark):
+    rows = [(i % 7, [i], np.array([i, i + 0.5]).tobytes()) for i in range(5000)]
+    pieces = spark.createDataFrame(rows, "list int, ids array<long>, vectors binary").repartition(40)
+    blocks = full_blocks(pieces, ["list"], 100).collect()
+    assert np.median([len(b.ids) for b in blocks]) == 100 == max(len(b.ids) for b in blocks)
+    assert sorted(i for b in blocks for i in b.ids) == list(range(5000))
+    for b in blocks:
+        assert {i % 7 for i in b.ids} == {b.list}
+        assert unpack(b.vectors, 2).tolist() == [[i, i + 0.5] for i in b.ids]
+    assert full_blocks(pieces.limit(0), ["list"], 100).count() == 0
+
+
 def test_neighbours_recall(vectors, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST", 20)
     frame, cosines = vectors
