@@ -194,6 +194,7 @@ def sales_rollup_calendar(star: DataFrame) -> DataFrame:
     """Lines and revenue at month, quarter, year and grand-total level in one result.
 
     Lines are summed by month first, so only the months are expanded to the four levels.
+    The grand total has its row even where there are no lines.
     """
     months = star.groupBy("year", "quarter", "month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sale_dollar").alias("revenue")
@@ -203,6 +204,10 @@ def sales_rollup_calendar(star: DataFrame) -> DataFrame:
         _sum_or_zero("revenue").alias("revenue"),
         F.grouping_id().alias("_gid"),
     )
+    total = star.sparkSession.range(1).select(F.lit(7).cast("long").alias("_gid"))
+    rolled = rolled.unionByName(total, allowMissingColumns=True).groupBy("year", "quarter", "month", "_gid").agg(
+        F.coalesce(F.max("lines"), F.lit(0)).alias("lines"), F.coalesce(F.max("revenue"), F.lit(0.0)).alias("revenue")
+    )
     level = (
         F.when(F.col("_gid") == 0, "month")
         .when(F.col("_gid") == 1, "quarter")

@@ -147,10 +147,14 @@ def daily_sales_forecast(fact: DataFrame, holdout_days: int = 92) -> DataFrame:
     fitted without the last ``holdout_days`` training days, the multiplier from
     ``CALIBRATION_GRID`` with the lowest WAPE on those days is chosen, and the
     final model, refitted on all training days, is scaled by it.
+
+    Without a dated sale there is no quarter to forecast, and no row.
     """
     ensure_checkpoint_dir(fact.sparkSession)
     series = daily_revenue_series(fact).checkpoint()
     last = series.agg(F.max("date")).first()[0]
+    if last is None:
+        return series.select("date", F.lit(0.0).alias("forecast"))
     spark = fact.sparkSession
     q_start = F.make_date(F.lit(last.year), F.lit(((last.month - 1) // 3) * 3 + 1), F.lit(1))
     bounds = spark.range(1).select(

@@ -44,7 +44,7 @@ def bad_value_report(raw: DataFrame) -> DataFrame:
 
 
 def null_profile(raw: DataFrame) -> DataFrame:
-    """Rows, missing values and distinct non-missing values for every column."""
+    """Rows, missing values and distinct non-missing values for every column, also of a table without rows."""
     cells = []
     for field in raw.schema.fields:
         c = F.col(field.name)
@@ -55,7 +55,9 @@ def null_profile(raw: DataFrame) -> DataFrame:
         cells.append(F.struct(F.lit(field.name).alias("column_name"), value.alias("value")))
     pairs = raw.select(F.explode(F.array(*cells)).alias("c")).select("c.column_name", "c.value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    names = F.array(*[F.lit(name) for name in raw.columns])
+    none = raw.sparkSession.range(1).select(F.explode(names).alias("column_name"), F.lit(None).alias("value"), F.lit(0).alias("n"))
+    return per_value.union(none).groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
         F.count("value").alias("distinct_values"),
