@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import random
+import tracemalloc
 import unicodedata
 
 import numpy as np
@@ -321,3 +322,13 @@ def test_vector_rows_of_one_id_all_stay(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("_placed", F.lit(1))
     found = sorted(tuple(r) for r in vector_dedup.near_duplicates(frame).collect() if r.vec_id is not None)
     assert found == [(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_centroids_are_fitted_in_little_memory():
+    sample = np.random.default_rng(3).normal(size=(4096, 8))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    tracemalloc.start()
+    neighbours.fit_centroids(sample, 2048, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4096 * 2048 * 8  # less than the distances of all vectors to all centroids
