@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import BROADCAST_BYTES, sized_broadcast
 from starmart.plans.star import fact_orders
 from starmart.schema import SALES_COLUMNS
 from starmart.sources.csv_bodies import effective_files, kept_records, quarantined_records, scan_once
@@ -19,14 +20,25 @@ def merged_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has the 24 typed sale fields and ``received_at``. Lines with an invoice number are the
     same if they agree in all fields. Lines without one can't be told apart by it, so each stays a
     row of its own: they are never grouped, and so never gathered in one task.
+
+    Only lines that share their number with another line can be copies. A count of the numbers' hashes
+    finds them, and whole lines are shuffled and compared among them alone.
     """
-    numbered = lines.filter(F.col("invoice_number").isNotNull()).groupBy(*SALES_COLUMNS).agg(
+    number = F.when(F.col("invoice_number").isNotNull(), F.xxhash64("invoice_number"))
+    lines = lines.withColumn("_number", number)
+    shared = (
+        lines.filter(F.col("_number").isNotNull()).groupBy("_number").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1).select("_number")
+    )
+    # a hash takes eight bytes, and over three times as many as the text that is measured
+    shared = sized_broadcast(shared, 3 * BROADCAST_BYTES)
+    compared = lines.join(shared, "_number", "left_semi").groupBy(*SALES_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received")
     )
-    single = lines.filter(F.col("invoice_number").isNull()).select(
+    single = lines.join(shared, "_number", "left_anti").select(
         *SALES_COLUMNS, F.lit(1).cast("long").alias("copies"), F.col("received_at").alias("first_received")
     )
-    return numbered.union(single)
+    return compared.union(single)
 
 
 def sales_ledger(staged: DataFrame, files: DataFrame, base: str) -> DataFrame:

@@ -193,3 +193,16 @@ def test_late_lines_are_reported_once_for_each_file(spark):
     assert canon(got.collect()) == canon(run().collect()) == canon(streams.late_lines_by_file(_files(spark, rows)).select(got.columns).collect())
     found = {r.file_id: (r.lines, r.late_lines, r.max_lag_days) for r in got.collect()}
     assert len(found) == got.count() == 3 and found[2] == (0, 0, None) and found[1][0] == 7
+
+
+def test_ledger_compares_only_lines_that_share_a_number(spark):
+    # made-up lines: a copy, a different line with the same number, one of its own, two without a number
+    found = [("1", "a"), ("1", "a"), ("1", "b"), ("2", "a"), (None, "a"), (None, "a")]
+    sales = spark.createDataFrame(found, "invoice_number string, store_name string")
+    empty = {c: F.lit(None).cast("string") for c in SALES_COLUMNS if c not in sales.columns}
+    merged = ledger.merged_lines(sales.withColumns(empty).withColumn("received_at", F.lit("2023-01-02").cast("date")))
+    got = sorted((r.invoice_number or "", r.store_name, r.copies) for r in merged.collect())
+    assert got == [("", "a", 1), ("", "a", 1), ("1", "a", 2), ("1", "b", 1), ("2", "a", 1)]
+    # the grouping of whole lines stands over the choice of lines that share their number
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [invoice_number") < plan.index("Join LeftSemi") < plan.index("Join LeftAnti")
