@@ -62,7 +62,9 @@ def store_location_clusters(sales: DataFrame, k: int = 8, seed: int = 7) -> Data
     roughly isotropic. Returns each store's position, its cluster, the cluster
     centre and the store's distance to it in kilometres.
     """
-    coords = store_coordinates(sales).select("store_number", "latitude", "longitude")
+    ensure_checkpoint_dir(sales.sparkSession)
+    # a row per store is kept, so that the steps below don't read all sales again
+    coords = store_coordinates(sales).select("store_number", "latitude", "longitude").checkpoint()
     mean_lat = coords.agg(F.avg("latitude")).first()[0]
     if mean_lat is None:
         return coords.select(

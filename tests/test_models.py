@@ -198,3 +198,16 @@ def test_demand_forecast_on_held_out_weeks(spark):
     )
     assert scored.model <= scored.naive
     assert abs(scored.forecast_total - scored.actual_total) <= 0.15 * scored.actual_total
+
+
+def test_clusters_read_the_sales_once(spark, tables_dir):
+    typed = jobs.typed_sales(spark, tables_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    models.store_location_clusters(typed.mapInArrow(counted, typed.schema), k=4).collect()
+    assert read.value == typed.count()
