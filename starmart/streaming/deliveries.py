@@ -40,9 +40,19 @@ def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     )
 
 
-def _run(writer, checkpoint_dir: str) -> None:
-    """Process everything available now, in as many micro-batches as the source allows."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint_dir: str) -> None:
+    """Process everything available now, in as many micro-batches as the source allows.
+
+    Every batch opens and saves each partition of the state, however little it holds. So a new
+    checkpoint gets one partition for each core at most; an old one keeps the number it has.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        # the query takes a copy of the settings as it starts
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -103,7 +113,7 @@ def stream_daily_revenue(
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         _effective_daily(snapshot).write.mode("overwrite").parquet(target)
 
-    _run(contributions.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
+    _run(spark, contributions.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
     return _read_or_empty(spark, target, DAILY_REVENUE_SCHEMA)
 
 
@@ -143,7 +153,7 @@ def stream_new_stores(
             "lines",
         ).write.mode("overwrite").parquet(target)
 
-    _run(per_store.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
+    _run(spark, per_store.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
     return _read_or_empty(spark, target, NEW_STORES_SCHEMA)
 
 
@@ -193,7 +203,7 @@ def stream_windowed_sales_watermark(
         )
         out.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    _run(daily.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir)
+    _run(spark, daily.writeStream.outputMode("append").foreachBatch(publish), checkpoint_dir)
     return _read_or_empty(spark, target, WINDOWED_SCHEMA + ", batch bigint").select(
         "store_number", "date", "lines", "bottles", "revenue"
     )
@@ -244,7 +254,7 @@ def drop_stream_ingest(
         scanned.unpersist()
         batch.unpersist()
 
-    _run(delivery_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(ingest), checkpoint_dir)
+    _run(spark, delivery_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(ingest), checkpoint_dir)
     # a restatement without records leaves no partition of its own; what it replaces is no longer read
     applied = _read_or_empty(spark, applied_dir, APPLIED_SCHEMA).select("file_name", "file_stem", "revision").distinct()
     latest = applied.groupBy("file_stem").agg(F.max("revision").alias("revision"))
@@ -286,5 +296,5 @@ def stream_late_line_monitor(
     def report(batch: DataFrame, batch_id: int) -> None:
         late_lines_by_file(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    _run(delivery_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(report), checkpoint_dir)
+    _run(spark, delivery_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(report), checkpoint_dir)
     return _read_or_empty(spark, out, LATE_LINES_SCHEMA).drop("batch")
