@@ -32,11 +32,15 @@ DELIVERY_SCHEMA = T.StructType([
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming frame of deliveries landing in ``landing_dir``, oldest files first."""
+    """Streaming frame of deliveries landing in ``landing_dir``, oldest files first.
+
+    A landed file is read by one task. Its deliveries are then dealt out, so that all cores split them.
+    """
     return (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
+        .repartition(spark.sparkContext.defaultParallelism)
     )
 
 
