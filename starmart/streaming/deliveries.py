@@ -254,7 +254,8 @@ def drop_stream_ingest(
             .parquet(facts_dir)
         )
         quarantined_records(scanned).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        winners.write.mode("overwrite").parquet(f"{applied_dir}/batch={batch_id}")
+        # one small file a batch: each later batch reads them all
+        winners.coalesce(1).write.mode("overwrite").parquet(f"{applied_dir}/batch={batch_id}")
         scanned.unpersist()
         batch.unpersist()
 
